@@ -1,0 +1,39 @@
+"""Top-k per group without sending a whole hot group through one window.
+
+Candidates are first ranked inside finer groups (a file, or a hash bucket of
+a key), keeping at most k per fine group; only those candidates meet in the
+final per-group window.  The result equals a single window over the group.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+DEFAULT_BUCKETS = 256
+
+
+def top_k(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column],
+    k: int,
+    fine: Column,
+    rank_col: str = "rank",
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Rows ranked 1..k within ``group`` by ``order`` (which must be a total
+    order within the group), with the rank in ``rank_col``.
+
+    ``fine`` splits a group into sub-groups for the first reduction; a hash
+    bucket of it forms a second level."""
+    stage1 = df.withColumn("_fine", fine).withColumn(
+        "_r", F.row_number().over(Window.partitionBy(*group, "_fine").orderBy(*order))
+    ).where(F.col("_r") <= k)
+    stage2 = stage1.withColumn("_bucket", F.pmod(F.xxhash64("_fine"), F.lit(buckets))).withColumn(
+        "_r", F.row_number().over(Window.partitionBy(*group, "_bucket").orderBy(*order))
+    ).where(F.col("_r") <= k)
+    final = stage2.withColumn(rank_col, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    return final.where(F.col(rank_col) <= k).drop("_fine", "_bucket", "_r")

@@ -1,0 +1,11 @@
+"""Reference SQL (DuckDB dialect) for queries whose result SQL can state.
+
+Each statement reads the input tables as views named after them and returns
+the same columns as the Spark query of the same name.  Tests run both and
+compare.  Queries that need XML parsing have no SQL here; their tests compare
+with a brute-force reading of small inputs instead.
+"""
+
+from __future__ import annotations
+
+QUERIES: dict[str, str] = {}
