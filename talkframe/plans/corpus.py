@@ -40,7 +40,7 @@ from talkframe.operators.utterances import (
     tier_annotations,
     tiers,
 )
-from talkframe.session import materialize
+from talkframe.session import materialize, session_result
 from talkframe.sources import meta as meta_src
 from talkframe.sources import sheets as sheet_src
 from talkframe.sources.requests import latest_requests
@@ -132,8 +132,13 @@ class Collection:
     # ----------------------------------------------------------------- parsing
     @cached_property
     def parsed(self) -> DataFrame:
-        """Every current '.xml' transcript parsed and validated (materialised)."""
-        return materialize(parse_transcripts(current_transcripts(self.transcripts)))
+        """Every current '.xml' transcript parsed and validated.
+
+        Materialised once per application and set of input files."""
+        key = ("parsed", self.tables_dir, tuple(sorted(self.transcripts.inputFiles())))
+        return session_result(
+            self.spark, key, lambda: parse_transcripts(current_transcripts(self.transcripts))
+        )
 
     @cached_property
     def file_status(self) -> DataFrame:
@@ -190,6 +195,12 @@ class Collection:
         return meta_src.meta_validation(self.meta)
 
     # ------------------------------------------------------------ build status
+    @cached_property
+    def control(self) -> DataFrame:
+        """Folder status, materialised: one small row per requested folder that
+        every layer of a build refers to."""
+        return materialize(self.folder_status)
+
     @cached_property
     def folder_status(self) -> DataFrame:
         """Per requested folder: status 'built' or 'failed' and the first reason."""
@@ -220,12 +231,12 @@ class Collection:
 
     @cached_property
     def built_folders(self) -> DataFrame:
-        return self.folder_status.where(F.col("status") == BUILT).select("folder", "copy_audio")
+        return self.control.where(F.col("status") == BUILT).select("folder", "copy_audio")
 
     @cached_property
     def scope(self) -> DataFrame:
-        """Selected files of built folders."""
-        return self.selection.join(self.built_folders.select("folder"), "folder", "left_semi")
+        """Selected files of built folders (materialised, one row per file)."""
+        return materialize(self.selection.join(self.built_folders.select("folder"), "folder", "left_semi"))
 
     @cached_property
     def scoped_parsed(self) -> DataFrame:
@@ -273,7 +284,7 @@ class Collection:
             ["recording"],
             {"frames": F.col("local_end"), "chars": F.col("char_len"), "n": F.lit(1).cast("long")},
         )
-        return t.select(
+        return materialize(t.select(
             *FILE_KEY,
             "recording",
             (F.col("n_before") + 1).alias("recording_id"),
@@ -282,7 +293,7 @@ class Collection:
             F.col("frames_total").alias("corpus_frames"),
             F.col("chars_before").alias("char_offset"),
             "char_len",
-        )
+        ))
 
     @cached_property
     def sentences(self) -> DataFrame:
@@ -339,26 +350,7 @@ class Collection:
     @cached_property
     def recordings(self) -> DataFrame:
         """The recording layer: id, media, frame and character extents."""
-        ext = self.sentences.groupBy(*FILE_KEY).agg(
-            F.least(F.min("frame_start"), F.min("frame_end")).alias("_lo"),
-            F.greatest(F.max("frame_start"), F.max("frame_end")).alias("_hi"),
-        )
-        r = self.timeline.join(ext, FILE_KEY, "left").join(self.built_folders, "folder")
-        media = media_name(F.col("recording"), F.col("copy_audio"))
-        return r.select(
-            "folder",
-            "file_name",
-            "recording",
-            "recording_id",
-            media.alias("media"),
-            F.to_json(F.create_map(F.lit("audio"), media)).alias("media_json"),
-            F.coalesce(F.col("_lo"), F.col("offset")).alias("frame_start"),
-            F.coalesce(F.col("_hi"), F.col("offset")).alias("frame_end"),
-            F.col("char_offset").alias("char_start"),
-            (F.col("char_offset") + F.col("char_len")).alias("char_end"),
-            "local_end",
-            "offset",
-        )
+        return recording_table(self.timeline, self.sentences, self.built_folders)
 
     # ---------------------------------------------------------------- speakers
     @cached_property
@@ -412,7 +404,7 @@ class Collection:
             F.lit(True).alias("placeholder"),
         )
         d = listed.unionByName(blanks)
-        return d.select(
+        return materialize(d.select(
             "folder",
             "speaker_id",
             "person_id",
@@ -420,7 +412,7 @@ class Collection:
             "columns",
             "values",
             "placeholder",
-        )
+        ))
 
     # ------------------------------------------------------------------- media
     @cached_property
@@ -460,3 +452,28 @@ class Collection:
             (present & F.coalesce(F.col("copy_audio"), F.lit(False))).alias("copy"),
             "path",
         )
+
+
+def recording_table(timeline: DataFrame, sentences: DataFrame, built_folders: DataFrame) -> DataFrame:
+    """Recordings with id, media name, frame extent (least and greatest of
+    their sentences' frames, or the offset when empty) and character range."""
+    ext = sentences.groupBy(*FILE_KEY).agg(
+        F.least(F.min("frame_start"), F.min("frame_end")).alias("_lo"),
+        F.greatest(F.max("frame_start"), F.max("frame_end")).alias("_hi"),
+    )
+    r = timeline.join(ext, FILE_KEY, "left").join(built_folders, "folder")
+    media = media_name(F.col("recording"), F.col("copy_audio"))
+    return r.select(
+        "folder",
+        "file_name",
+        "recording",
+        "recording_id",
+        media.alias("media"),
+        F.to_json(F.create_map(F.lit("audio"), media)).alias("media_json"),
+        F.coalesce(F.col("_lo"), F.col("offset")).alias("frame_start"),
+        F.coalesce(F.col("_hi"), F.col("offset")).alias("frame_end"),
+        F.col("char_offset").alias("char_start"),
+        (F.col("char_offset") + F.col("char_len")).alias("char_end"),
+        "local_end",
+        "offset",
+    )
