@@ -240,3 +240,113 @@ def sheet_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         "n_padded_id",
         "n_empty_cells",
     )
+
+
+# Reference SQL (DuckDB dialect, input tables as views of the same names).
+# Each statement states the result of the query of the same name over the
+# landed tables; tests run both and compare the rows.
+
+LATEST_TRANSCRIPTS_SQL = r"""
+SELECT t.folder, t.file_name, t.landed_at, t.xml, v.versions
+FROM (SELECT folder, file_name, max(landed_at) AS landed_at,
+             count(DISTINCT landed_at) AS versions
+      FROM transcripts GROUP BY folder, file_name) AS v
+JOIN (SELECT DISTINCT folder, file_name, landed_at, xml FROM transcripts) AS t
+  ON t.folder = v.folder AND t.file_name = v.file_name AND t.landed_at = v.landed_at
+"""
+
+DELIVERY_HISTORY_SQL = r"""
+SELECT folder, file_name,
+       count(*) AS n_rows,
+       count(DISTINCT landed_at) AS n_versions,
+       count(DISTINCT xml) AS n_contents,
+       count(*) - count(DISTINCT landed_at) AS n_repeats,
+       min(landed_at) AS first_landed,
+       max(landed_at) AS last_landed
+FROM transcripts
+GROUP BY folder, file_name
+"""
+
+LANDING_ACTIVITY_SQL = r"""
+WITH per_day AS (
+  SELECT folder, CAST(landed_at AS DATE) AS day, count(*) AS n_rows,
+         count(DISTINCT file_name) AS n_files
+  FROM transcripts GROUP BY ALL),
+distinct_rows AS (
+  SELECT folder, CAST(landed_at AS DATE) AS day, count(*) AS n_distinct
+  FROM (SELECT DISTINCT folder, file_name, landed_at, xml FROM transcripts) GROUP BY ALL)
+SELECT p.folder, p.day, p.n_rows, d.n_distinct, p.n_files
+FROM per_day AS p JOIN distinct_rows AS d ON d.folder = p.folder AND d.day = p.day
+"""
+
+LATEST_BUILD_REQUESTS_SQL = r"""
+SELECT folder, request_id, requested_at, copy_audio, coalesce(clean_csv, false) AS clean_csv,
+       file_limit, n_requests
+FROM (SELECT *,
+             row_number() OVER (PARTITION BY folder ORDER BY requested_at DESC, request_id DESC) AS rn,
+             count(*) OVER (PARTITION BY folder) AS n_requests
+      FROM build_requests)
+WHERE rn = 1
+"""
+
+LIMIT_RECORDINGS_SQL = r"""
+WITH files AS (
+  SELECT folder, file_name,
+         row_number() OVER (PARTITION BY folder ORDER BY file_name) - 1 AS pos,
+         count(*) OVER (PARTITION BY folder) AS n_files
+  FROM (SELECT DISTINCT folder, file_name FROM transcripts WHERE suffix(file_name, '.xml'))),
+req AS (
+  SELECT folder, file_limit
+  FROM (SELECT folder, file_limit,
+               row_number() OVER (PARTITION BY folder ORDER BY requested_at DESC, request_id DESC) AS rn
+        FROM build_requests)
+  WHERE rn = 1)
+SELECT f.folder, f.file_name, CAST(f.pos AS INTEGER) AS pos
+FROM files AS f LEFT JOIN req AS r ON r.folder = f.folder
+WHERE r.file_limit IS NULL
+   OR (r.file_limit >= 0 AND f.pos < r.file_limit)
+   OR (r.file_limit < 0 AND f.pos < f.n_files + r.file_limit)
+"""
+
+DROP_BLANK_LINES_SQL = r"""
+WITH latest AS (
+  SELECT DISTINCT s.folder, s.csv FROM speaker_sheets AS s
+  WHERE s.landed_at = (SELECT max(t.landed_at) FROM speaker_sheets AS t WHERE t.folder = s.folder)),
+parts AS (
+  SELECT folder, string_split_regex(csv, '\r\n|\n|\r') AS lines FROM latest),
+numbered AS (
+  SELECT folder, generate_subscripts(lines, 1) - 1 AS line_pos, unnest(lines) AS line FROM parts)
+SELECT folder, CAST(line_pos AS INTEGER) AS line_pos, line
+FROM numbered
+WHERE NOT regexp_full_match(line,
+  '[\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*')
+"""
+
+META_VALIDATION_SQL = r"""
+WITH docs AS (
+  SELECT folder,
+         CASE WHEN json_valid(meta_json) THEN CAST(meta_json AS JSON) END AS doc
+  FROM corpus_meta),
+checked AS (
+  SELECT folder, doc,
+         CASE
+           WHEN doc IS NULL THEN 'unparsable'
+           WHEN json_type(doc) <> 'OBJECT' THEN 'not_object'
+           WHEN NOT json_exists(doc, '$.name') THEN 'missing:name'
+           WHEN NOT json_exists(doc, '$.authors') THEN 'missing:authors'
+           WHEN NOT json_exists(doc, '$.date') THEN 'missing:date'
+           WHEN NOT json_exists(doc, '$.revision') THEN 'missing:revision'
+           WHEN NOT json_exists(doc, '$.description') THEN 'missing:description'
+         END AS reason
+  FROM docs)
+SELECT folder,
+       CASE WHEN reason IS NULL THEN 'valid' ELSE 'invalid' END AS status,
+       reason,
+       CASE
+         WHEN doc IS NULL OR json_type(doc) <> 'OBJECT' OR NOT json_exists(doc, '$.revision') THEN NULL
+         WHEN json_type(doc, '$.revision') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN 'number'
+         WHEN json_type(doc, '$.revision') = 'VARCHAR' THEN 'string'
+         ELSE lower(json_type(doc, '$.revision'))
+       END AS revision_kind
+FROM checked
+"""

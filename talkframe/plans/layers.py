@@ -210,6 +210,68 @@ def audio_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+
+# Reference SQL (DuckDB dialect) for the audio queries, which need no parsing.
+
+MEDIA_NAMES_SQL = r"""
+WITH recordings AS (
+  SELECT DISTINCT folder, regexp_replace(file_name, '\.xml$', '') AS recording
+  FROM transcripts WHERE suffix(file_name, '.xml')),
+req AS (
+  SELECT folder, copy_audio
+  FROM (SELECT folder, copy_audio,
+               row_number() OVER (PARTITION BY folder ORDER BY requested_at DESC, request_id DESC) AS rn
+        FROM build_requests)
+  WHERE rn = 1)
+SELECT r.folder, r.recording,
+       split_part(r.recording, '_T', 1)
+         || CASE WHEN coalesce(q.copy_audio, false) THEN '_A.wav' ELSE '_A.mp3' END AS media
+FROM recordings AS r LEFT JOIN req AS q ON q.folder = r.folder
+"""
+
+ORPHAN_AUDIO_SQL = r"""
+WITH stems AS (
+  SELECT DISTINCT folder, split_part(regexp_replace(file_name, '\.xml$', ''), '_T', 1) AS stem
+  FROM transcripts WHERE suffix(file_name, '.xml'))
+SELECT a.path, a.folder, a.file_name, a.length
+FROM audio_files AS a
+WHERE NOT EXISTS (
+  SELECT 1 FROM stems AS s
+  WHERE s.folder = a.folder
+    AND (a.file_name = s.stem || '_A.mp3' OR a.file_name = s.stem || '_A.wav'))
+"""
+
+AUDIO_COVERAGE_SQL = r"""
+WITH recordings AS (
+  SELECT DISTINCT folder, file_name,
+         split_part(regexp_replace(file_name, '\.xml$', ''), '_T', 1) AS stem
+  FROM transcripts WHERE suffix(file_name, '.xml')),
+flags AS (
+  SELECT r.folder,
+         EXISTS (SELECT 1 FROM audio_files AS a
+                 WHERE a.folder = r.folder AND a.file_name = r.stem || '_A.mp3') AS has_mp3,
+         EXISTS (SELECT 1 FROM audio_files AS a
+                 WHERE a.folder = r.folder AND a.file_name = r.stem || '_A.wav') AS has_wav
+  FROM recordings AS r),
+matched AS (
+  SELECT a.folder, sum(a.length) AS bytes
+  FROM audio_files AS a
+  WHERE EXISTS (SELECT 1 FROM recordings AS r
+                WHERE r.folder = a.folder
+                  AND (a.file_name = r.stem || '_A.mp3' OR a.file_name = r.stem || '_A.wav'))
+  GROUP BY a.folder)
+SELECT f.folder,
+       count(*) AS n_recordings,
+       count(*) FILTER (WHERE has_mp3) AS with_mp3,
+       count(*) FILTER (WHERE has_wav) AS with_wav,
+       count(*) FILTER (WHERE has_mp3 AND has_wav) AS with_both,
+       count(*) FILTER (WHERE NOT has_mp3 AND NOT has_wav) AS with_none,
+       CAST(coalesce(any_value(m.bytes), 0) AS BIGINT) AS bytes
+FROM flags AS f LEFT JOIN matched AS m ON m.folder = f.folder
+GROUP BY f.folder
+"""
+
+
 def token_line_columns(words: DataFrame) -> DataFrame:
     """Token lines of words: position, cut form twice and a note with category and span."""
     cut = strip_ws(clean_form(F.substring_index(F.col("form"), "/", 1)))

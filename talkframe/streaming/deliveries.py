@@ -180,3 +180,30 @@ def stream_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     current = current.where(F.col("valid")).select(*DELIVERY_KEY)
     counted = log.where(F.col("category").isNotNull()).join(current, DELIVERY_KEY, "left_semi")
     return counted.groupBy("folder", "category").agg(F.sum("n_words").cast("long").alias("n_words"))
+
+
+# Reference SQL (DuckDB dialect): the final state of each stream after the
+# whole table has streamed, stated over the landed tables.
+
+TRANSCRIPT_STREAM_INGEST_SQL = r"""
+SELECT DISTINCT t.folder, t.file_name, t.landed_at, t.xml
+FROM transcripts AS t
+WHERE t.landed_at = (SELECT max(u.landed_at) FROM transcripts AS u
+                     WHERE u.folder = t.folder AND u.file_name = t.file_name)
+"""
+
+STREAM_SHEET_INGEST_SQL = r"""
+SELECT DISTINCT s.folder, s.sheet_name, s.landed_at, s.csv
+FROM speaker_sheets AS s
+WHERE s.landed_at = (SELECT max(t.landed_at) FROM speaker_sheets AS t WHERE t.folder = s.folder)
+"""
+
+STREAM_DELIVERY_WINDOWS_SQL = r"""
+SELECT folder,
+       date_trunc('hour', landed_at) AS window_start,
+       date_trunc('hour', landed_at) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS n_rows,
+       count(DISTINCT file_name) AS n_files
+FROM (SELECT DISTINCT folder, file_name, landed_at, xml FROM transcripts)
+GROUP BY folder, date_trunc('hour', landed_at)
+"""
