@@ -28,7 +28,7 @@ PLAIN_CATEGORIES = ["-", "lengthening", "proper_name_abbreviation"]
 
 def speech_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words per minute of every speaker over its forward sentences with words."""
-    s = Collection(spark, tables_dir).sentences
+    s = Collection.shared(spark, tables_dir).sentences
     s = s.where((F.col("frame_start") < F.col("frame_end")) & (F.col("n_words") > 0))
     r = s.groupBy("folder", "speaker_id").agg(
         F.sum("n_words").cast("long").alias("words"),
@@ -41,7 +41,7 @@ def speech_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hesitation_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hesitations and lengthenings per speaker."""
-    w = Collection(spark, tables_dir).words
+    w = Collection.shared(spark, tables_dir).words
     r = w.groupBy("folder", "speaker_id").agg(
         F.count("*").alias("n_words"),
         F.count_if(F.col("category") == "hesitation").alias("n_hesitation"),
@@ -52,7 +52,7 @@ def hesitation_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def timed_pauses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every pause note with the seconds written in it (null for dot pauses)."""
-    w = Collection(spark, tables_dir).words.where(F.col("category") == "pause")
+    w = Collection.shared(spark, tables_dir).words.where(F.col("category") == "pause")
     return w.select(
         *SENTENCE_COLS, "word_pos", "speaker_id", "form", pause_seconds(F.col("form")).alias("seconds")
     )
@@ -60,7 +60,7 @@ def timed_pauses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def longest_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten sentences with most words in each built folder."""
-    s = Collection(spark, tables_dir).sentences
+    s = Collection.shared(spark, tables_dir).sentences
     order = [F.col("n_words").desc(), F.col("recording"), F.col("tier_pos"), F.col("anno_pos")]
     t = top_k(s, ["folder"], order, 10, F.col("file_name"))
     return t.select(
@@ -78,7 +78,7 @@ def longest_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_forms_per_speaker(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each speaker's five most frequent plain word forms."""
-    w = Collection(spark, tables_dir).words.where(F.col("category").isin(PLAIN_CATEGORIES))
+    w = Collection.shared(spark, tables_dir).words.where(F.col("category").isin(PLAIN_CATEGORIES))
     counts = w.groupBy("folder", "speaker_id", "form").agg(F.count("*").alias("n"))
     t = top_k(counts, ["folder", "speaker_id"], [F.col("n").desc(), F.col("form")], 5, F.col("form"))
     return t.select("folder", "speaker_id", F.col("rank").cast("int").alias("rank"), "form", "n")
@@ -86,7 +86,7 @@ def top_forms_per_speaker(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def speaker_talk_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sentences, words, frames and recordings of every speaker."""
-    s = Collection(spark, tables_dir).sentences
+    s = Collection.shared(spark, tables_dir).sentences
     return s.groupBy("folder", "speaker_id").agg(
         F.count("*").alias("n_sentences"),
         F.sum("n_words").cast("long").alias("n_words"),
@@ -101,7 +101,7 @@ def _speakers_per_recording(c: Collection) -> DataFrame:
 
 def speaker_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recordings in which two speakers of a folder both speak."""
-    sp = _speakers_per_recording(Collection(spark, tables_dir))
+    sp = _speakers_per_recording(Collection.shared(spark, tables_dir))
     a = sp.select(*FILE_KEY, F.col("speaker_id").alias("speaker_a"))
     b = sp.select(*FILE_KEY, F.col("speaker_id").alias("speaker_b"))
     pairs = a.join(b, FILE_KEY).where(F.col("speaker_a") < F.col("speaker_b"))
@@ -110,7 +110,7 @@ def speaker_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_by_speaker(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts per category of every speaker with the category's share."""
-    w = Collection(spark, tables_dir).words
+    w = Collection.shared(spark, tables_dir).words
     c = w.groupBy("folder", "speaker_id", "category").agg(F.count("*").alias("n_words"))
     total = F.sum("n_words").over(Window.partitionBy("folder", "speaker_id"))
     return c.withColumn("share", F.col("n_words") / total)
@@ -118,7 +118,7 @@ def category_by_speaker(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_by_recording(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts per category of every recording with the category's share."""
-    w = Collection(spark, tables_dir).words
+    w = Collection.shared(spark, tables_dir).words
     c = w.groupBy("folder", "recording", "category").agg(F.count("*").alias("n_words"))
     total = F.sum("n_words").over(Window.partitionBy("folder", "recording"))
     return c.withColumn("share", F.col("n_words") / total)
@@ -126,7 +126,7 @@ def category_by_recording(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def form_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency list of word forms per folder with speaker and recording spread."""
-    w = Collection(spark, tables_dir).words
+    w = Collection.shared(spark, tables_dir).words
     pre = w.groupBy("folder", "form", "speaker_id", "recording").agg(F.count("*").alias("n"))
     return pre.groupBy("folder", "form").agg(
         F.sum("n").cast("long").alias("n_words"),
@@ -137,7 +137,7 @@ def form_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def form_bigrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of adjacent form pairs within sentences."""
-    w = Collection(spark, tables_dir).words
+    w = Collection.shared(spark, tables_dir).words
     nxt = F.lead("form").over(Window.partitionBy("folder", "file_name", "tier_pos", "anno_pos").orderBy("word_pos"))
     pairs = w.select("folder", F.col("form").alias("first"), nxt.alias("second")).where(
         F.col("second").isNotNull()
@@ -164,7 +164,7 @@ def keyword_in_context_of(c: Collection, q: str) -> DataFrame:
 
 def keyword_in_context(spark: SparkSession, tables_dir: str, q: str = "ehm") -> DataFrame:
     """Concordance of a search word across built folders."""
-    return keyword_in_context_of(Collection(spark, tables_dir), q)
+    return keyword_in_context_of(Collection.shared(spark, tables_dir), q)
 
 
 def overlapping_pairs(sentences: DataFrame, bin_frames: int = OVERLAP_BIN_FRAMES) -> DataFrame:
@@ -207,12 +207,12 @@ def overlapping_pairs(sentences: DataFrame, bin_frames: int = OVERLAP_BIN_FRAMES
 
 def overlapping_speech(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Simultaneous speech: overlapping sentence pairs of different speakers."""
-    return overlapping_pairs(Collection(spark, tables_dir).sentences).drop("file_name")
+    return overlapping_pairs(Collection.shared(spark, tables_dir).sentences).drop("file_name")
 
 
 def speaker_overlap_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Simultaneous speech per pair of speakers in each folder."""
-    p = overlapping_pairs(Collection(spark, tables_dir).sentences)
+    p = overlapping_pairs(Collection.shared(spark, tables_dir).sentences)
     return p.groupBy(
         "folder",
         F.least("a_speaker", "b_speaker").alias("speaker_a"),
@@ -240,13 +240,13 @@ def _turns(c: Collection) -> DataFrame:
 
 def turn_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Who speaks after whom, counted per folder."""
-    t = _turns(Collection(spark, tables_dir))
+    t = _turns(Collection.shared(spark, tables_dir))
     return t.groupBy("folder", "from_speaker", "to_speaker").agg(F.count("*").alias("n"))
 
 
 def turn_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silence and overlap at speaker changes, per folder."""
-    t = _turns(Collection(spark, tables_dir))
+    t = _turns(Collection.shared(spark, tables_dir))
     t = t.where(~F.col("from_speaker").eqNullSafe(F.col("to_speaker")))
     gap = F.col("next_start") - F.col("prev_end")
     return t.groupBy("folder").agg(
@@ -264,7 +264,7 @@ def overlap_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Sorted by start, a sentence opens a new chain exactly when it starts at
     or after the latest end of every sentence before it."""
-    s = Collection(spark, tables_dir).sentences.where(F.col("frame_start") < F.col("frame_end"))
+    s = Collection.shared(spark, tables_dir).sentences.where(F.col("frame_start") < F.col("frame_end"))
     order = Window.partitionBy(*FILE_KEY).orderBy("frame_start", "frame_end", "tier_pos", "anno_pos")
     reach = F.max("frame_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     s = s.withColumn("_new", F.when(reach.isNull() | (F.col("frame_start") >= reach), 1).otherwise(0))
@@ -283,14 +283,14 @@ def overlap_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def speaker_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of speakers connected by speaking in shared recordings."""
-    sp = _speakers_per_recording(Collection(spark, tables_dir))
+    sp = _speakers_per_recording(Collection.shared(spark, tables_dir))
     comp = member_components(sp, ["folder"], "file_name", "speaker_id")
     return comp.select("folder", "speaker_id", F.col("label").alias("group_id"), F.col("size").alias("group_size"))
 
 
 def demographic_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Speakers, sentences and words by the sheet's gender value, per folder."""
-    c = Collection(spark, tables_dir)
+    c = Collection.shared(spark, tables_dir)
     per_speaker = c.sentences.groupBy("folder", "speaker_id").agg(
         F.count("*").alias("n_sentences"), F.sum("n_words").cast("long").alias("n_words")
     )
@@ -313,7 +313,7 @@ def demographic_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def interviewer_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each selected recording's words spoken by the interviewer."""
-    c = Collection(spark, tables_dir)
+    c = Collection.shared(spark, tables_dir)
     per_file = c.sentences.groupBy(*FILE_KEY).agg(
         F.sum("n_words").alias("n_words"),
         F.sum(F.when(F.col("speaker_id") == INTERVIEWER, F.col("n_words")).otherwise(0)).alias("n_interviewer"),
@@ -332,7 +332,7 @@ def interviewer_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated vocabulary size per folder and over all folders ('*')."""
-    w = Collection(spark, tables_dir).words
+    w = Collection.shared(spark, tables_dir).words
     per_folder = w.groupBy("folder").agg(F.approx_count_distinct("form", 0.01).alias("distinct_forms"))
     overall = w.agg(F.approx_count_distinct("form", 0.01).alias("distinct_forms")).select(
         F.lit("*").alias("folder"), "distinct_forms"
@@ -342,7 +342,7 @@ def approx_distinct_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median and upper quantiles of forward sentence durations per folder."""
-    s = Collection(spark, tables_dir).sentences.where(F.col("frame_start") < F.col("frame_end"))
+    s = Collection.shared(spark, tables_dir).sentences.where(F.col("frame_start") < F.col("frame_end"))
     d = F.col("frame_end") - F.col("frame_start")
     q = s.groupBy("folder").agg(
         F.count("*").alias("n"),
@@ -364,7 +364,7 @@ def approx_frequent_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Counts are exact: a distributed aggregation with map-side combining holds
     one counter per distinct form and task and spills beyond memory."""
-    w = Collection(spark, tables_dir).words
+    w = Collection.shared(spark, tables_dir).words
     counts = w.groupBy("form").agg(F.count("*").alias("n_estimate"))
     total = w.count()
     return counts.where(F.col("n_estimate") * 1000 >= F.lit(total)).select("form", "n_estimate")
@@ -372,7 +372,7 @@ def approx_frequent_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def folder_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size of every built corpus: recordings, sentences, words, speakers, hours."""
-    c = Collection(spark, tables_dir)
+    c = Collection.shared(spark, tables_dir)
     recs = c.timeline.groupBy("folder").agg(
         F.count("*").alias("n_recordings"), F.sum("local_end").cast("long").alias("frames")
     )

@@ -55,6 +55,7 @@ from talkframe.sources.tables import (
 from talkframe.sources.transcripts import current_transcripts, is_transcript_name, parse_transcripts
 
 FILE_KEY = ["folder", "file_name"]
+_SHARED: dict[tuple, Collection] = {}
 BUILT = "built"
 FAILED = "failed"
 
@@ -77,6 +78,24 @@ class Collection:
         self.folders = folders
         self.request_rows = request_rows
 
+    @classmethod
+    def shared(cls, spark: SparkSession, tables_dir: str) -> Collection:
+        """The one Collection of this application over the current files of
+        ``tables_dir``.
+
+        Queries of one application share its materialised tables (parsed
+        transcripts, folder status, build scope, timeline, speaker table), so
+        each is computed once.  The key holds the exact list of input files of
+        every table, so a new delivery gives a new Collection."""
+        files = tuple(
+            tuple(sorted(read_table(spark, tables_dir, t).inputFiles()))
+            for t in (TRANSCRIPTS, SPEAKER_SHEETS, AUDIO_FILES, CORPUS_META, BUILD_REQUESTS)
+        )
+        key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), files)
+        if key not in _SHARED:
+            _SHARED[key] = cls(spark, tables_dir)
+        return _SHARED[key]
+
     # ------------------------------------------------------------------ inputs
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)

@@ -21,7 +21,7 @@ from talkframe.sources.meta import meta_validation as _meta_validation
 
 def latest_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current version of every delivered file, any suffix, with its version count."""
-    c = Collection(spark, tables_dir)
+    c = Collection.shared(spark, tables_dir)
     return latest_versions(c.transcripts).select(
         "folder", "file_name", "landed_at", "xml", F.col("versions").cast("long")
     )
@@ -29,23 +29,23 @@ def latest_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every current '.xml' transcript with 'valid'/'invalid' and the first reason."""
-    c = Collection(spark, tables_dir)
+    c = Collection.shared(spark, tables_dir)
     return c.file_status.select("folder", "file_name", "recording", "landed_at", "status", "reason")
 
 
 def latest_build_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per folder, the request and options its next build applies."""
-    return latest_requests(Collection(spark, tables_dir).table(BUILD_REQUESTS))
+    return latest_requests(Collection.shared(spark, tables_dir).table(BUILD_REQUESTS))
 
 
 def limit_recordings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transcript files each folder's build covers under its request's file limit."""
-    return Collection(spark, tables_dir).selection.select("folder", "file_name", "pos")
+    return Collection.shared(spark, tables_dir).selection.select("folder", "file_name", "pos")
 
 
 def scan_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Structure summary of every valid current transcript."""
-    p = Collection(spark, tables_dir).valid_parsed
+    p = Collection.shared(spark, tables_dir).valid_parsed
     n_annotations = F.aggregate(
         "doc.tiers", F.lit(0).cast("long"), lambda acc, t: acc + F.size(t["annotations"])
     )
@@ -62,12 +62,12 @@ def scan_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def time_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per distinct slot id of every valid current transcript."""
-    return utt.time_slots(Collection(spark, tables_dir).valid_parsed)
+    return utt.time_slots(Collection.shared(spark, tables_dir).valid_parsed)
 
 
 def tier_annotations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every time-aligned annotation of every valid current transcript."""
-    a = utt.tier_annotations(Collection(spark, tables_dir).valid_parsed)
+    a = utt.tier_annotations(Collection.shared(spark, tables_dir).valid_parsed)
     return a.select("folder", "recording", "tier_pos", "tier_id", "anno_pos", "ref1", "ref2", "text")
 
 
@@ -77,13 +77,13 @@ def _nonblank(c: Collection) -> DataFrame:
 
 def nonblank_utterances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Annotations with real text, stripped of surrounding white space."""
-    u = _nonblank(Collection(spark, tables_dir))
+    u = _nonblank(Collection.shared(spark, tables_dir))
     return u.select("folder", "recording", "tier_pos", "tier_id", "anno_pos", "ref1", "ref2", "text")
 
 
 def resolve_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Start and end time of every kept utterance of valid current transcripts."""
-    r = utt.resolve_times(_nonblank(Collection(spark, tables_dir)))
+    r = utt.resolve_times(_nonblank(Collection.shared(spark, tables_dir)))
     return r.select(
         "folder", "recording", "tier_pos", "anno_pos", "text", "start_ms", "end_ms", "start_s", "end_s"
     )
@@ -91,13 +91,13 @@ def resolve_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def frame_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Local half-open frame span of every kept utterance."""
-    f = utt.frame_spans(utt.resolve_times(_nonblank(Collection(spark, tables_dir))))
+    f = utt.frame_spans(utt.resolve_times(_nonblank(Collection.shared(spark, tables_dir))))
     return f.select("folder", "recording", "tier_pos", "anno_pos", "local_start", "local_end")
 
 
 def span_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept utterances whose time span is reversed or of zero length."""
-    r = utt.resolve_times(_nonblank(Collection(spark, tables_dir)))
+    r = utt.resolve_times(_nonblank(Collection.shared(spark, tables_dir)))
     r = r.where(F.col("end_ms") <= F.col("start_ms"))
     return r.select(
         "folder",
@@ -113,7 +113,7 @@ def span_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tier_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every tier of every valid current transcript with its annotation counts."""
-    t = utt.tiers(Collection(spark, tables_dir).valid_parsed)
+    t = utt.tiers(Collection.shared(spark, tables_dir).valid_parsed)
     kept = F.aggregate(
         "annotations",
         F.lit(0).cast("long"),
@@ -135,7 +135,7 @@ def tier_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def delivery_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeated and corrected deliveries of each transcript file."""
-    t = Collection(spark, tables_dir).transcripts
+    t = Collection.shared(spark, tables_dir).transcripts
     h = t.groupBy("folder", "file_name").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("landed_at").alias("n_versions"),
@@ -157,7 +157,7 @@ def delivery_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def landing_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily delivery activity per folder."""
-    t = Collection(spark, tables_dir).transcripts
+    t = Collection.shared(spark, tables_dir).transcripts
     return t.groupBy("folder", F.to_date("landed_at").alias("day")).agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("file_name", "landed_at").alias("n_distinct"),
@@ -167,17 +167,17 @@ def landing_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def meta_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every folder's metadata document checked for the fields a build needs."""
-    return _meta_validation(Collection(spark, tables_dir).table(CORPUS_META))
+    return _meta_validation(Collection.shared(spark, tables_dir).table(CORPUS_META))
 
 
 def validate_speaker_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each folder's latest speaker sheet checked in its declared form."""
-    return Collection(spark, tables_dir).sheet_validation.drop("header")
+    return Collection.shared(spark, tables_dir).sheet_validation.drop("header")
 
 
 def scan_speakers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Person records of valid clean-form sheets."""
-    r = Collection(spark, tables_dir).sheet_rows.where(~F.col("raw_form"))
+    r = Collection.shared(spark, tables_dir).sheet_rows.where(~F.col("raw_form"))
     return r.select(
         "folder", "row_pos", "person_id", F.map_from_arrays("columns", "values").alias("attrs")
     )
@@ -185,7 +185,7 @@ def scan_speakers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repair_speaker_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Person records of valid raw-form sheets, in the eleven named columns."""
-    r = Collection(spark, tables_dir).sheet_rows.where(F.col("raw_form"))
+    r = Collection.shared(spark, tables_dir).sheet_rows.where(F.col("raw_form"))
     return r.select(
         "folder",
         "row_pos",
@@ -196,7 +196,7 @@ def repair_speaker_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_blank_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of each folder's latest sheet text that are not white space only."""
-    latest = sheet_src.latest_sheets(Collection(spark, tables_dir).table(SPEAKER_SHEETS))
+    latest = sheet_src.latest_sheets(Collection.shared(spark, tables_dir).table(SPEAKER_SHEETS))
     lines = latest.select("folder", F.posexplode(sheet_src.split_lines(F.col("csv"))).alias("line_pos", "line"))
     return lines.where(strip_ws(F.col("line")) != "").select(
         "folder", F.col("line_pos").cast("int").alias("line_pos"), "line"
@@ -205,7 +205,7 @@ def drop_blank_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sheet_form_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Folders whose request declares a sheet form the delivered sheet lacks."""
-    c = Collection(spark, tables_dir)
+    c = Collection.shared(spark, tables_dir)
     first = (
         c.sheet_records.where(~F.col("blank"))
         .groupBy("folder")
@@ -222,7 +222,7 @@ def sheet_form_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sheet_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Duplicate, empty and missing-value problems of each folder's sheet."""
-    r = Collection(spark, tables_dir).sheet_rows
+    r = Collection.shared(spark, tables_dir).sheet_rows
     empty_cells = F.size(F.filter("values", lambda v: v == ""))
     q = r.groupBy("folder").agg(
         F.count("*").alias("n_rows"),

@@ -26,25 +26,25 @@ def _valid_utterances(c: Collection) -> DataFrame:
 
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw tokens of every kept utterance of valid current transcripts."""
-    t = tok.tokenize(_valid_utterances(Collection(spark, tables_dir)))
+    t = tok.tokenize(_valid_utterances(Collection.shared(spark, tables_dir)))
     return t.select(*SENTENCE_COLS, "token_pos", "token")
 
 
 def clean_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word forms of every kept utterance, numbered by word_pos."""
-    w = tok.clean_tokens(_valid_utterances(Collection(spark, tables_dir)))
+    w = tok.clean_tokens(_valid_utterances(Collection.shared(spark, tables_dir)))
     return w.select(*SENTENCE_COLS, "word_pos", "token_pos", "token", "form")
 
 
 def classify_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transcription category of every word, judged on its raw token."""
-    w = tok.classify_tokens(tok.clean_tokens(_valid_utterances(Collection(spark, tables_dir))))
+    w = tok.classify_tokens(tok.clean_tokens(_valid_utterances(Collection.shared(spark, tables_dir))))
     return w.select(*SENTENCE_COLS, "word_pos", "token", "form", "category")
 
 
 def normalize_speakers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Canonical speaker id of every tier label and sheet person id."""
-    c = Collection(spark, tables_dir)
+    c = Collection.shared(spark, tables_dir)
     tier_labels = utt.tiers(c.valid_parsed).select(F.col("tier_id").alias("label"))
     sheet_labels = c.sheet_rows.select(F.col("person_id").alias("label"))
     labels = tier_labels.unionByName(sheet_labels).where(F.col("label").isNotNull()).distinct()
@@ -53,25 +53,25 @@ def normalize_speakers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def corpus_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recordings of built folders on one frame axis per folder."""
-    t = Collection(spark, tables_dir).timeline
+    t = Collection.shared(spark, tables_dir).timeline
     return t.select("folder", "recording", "recording_id", "local_end", "offset")
 
 
 def sentence_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sentences of built folders with speaker, original text and shared-timeline span."""
-    s = Collection(spark, tables_dir).sentences
+    s = Collection.shared(spark, tables_dir).sentences
     return s.select(*SENTENCE_COLS, "speaker_id", "original", "frame_start", "frame_end")
 
 
 def word_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of built folders with form, category and frame span."""
-    w = Collection(spark, tables_dir).words
+    w = Collection.shared(spark, tables_dir).words
     return w.select(*SENTENCE_COLS, "word_pos", "form", "category", "frame_start", "frame_end")
 
 
 def recording_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recordings of built folders with id, media and extents."""
-    r = Collection(spark, tables_dir).recordings
+    r = Collection.shared(spark, tables_dir).recordings
     return r.select(
         "folder", "recording", "recording_id", "media_json", "frame_start", "frame_end", "char_start", "char_end"
     )
@@ -79,7 +79,7 @@ def recording_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def char_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words, sentences and recordings of built folders on one character axis."""
-    c = Collection(spark, tables_dir)
+    c = Collection.shared(spark, tables_dir)
     minus1 = F.lit(-1).cast("int")
     words = c.words.select(
         "folder", F.lit("word").alias("level"), *SENTENCE_COLS[1:], "word_pos", "char_start", "char_end"
@@ -107,23 +107,23 @@ def char_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word categories that occur in each built folder, with their counts."""
-    w = Collection(spark, tables_dir).words
+    w = Collection.shared(spark, tables_dir).words
     return w.groupBy("folder", "category").agg(F.count("*").alias("n_words"))
 
 
 def unlisted_speakers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tier speakers of built folders with no row in the folder's sheet."""
-    return Collection(spark, tables_dir).unlisted_speakers
+    return Collection.shared(spark, tables_dir).unlisted_speakers
 
 
 def dedup_speakers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First sheet row of each canonical speaker id of built folders."""
-    return Collection(spark, tables_dir).dedup_speakers.select("folder", "speaker_id", "row_pos", "person_id")
+    return Collection.shared(spark, tables_dir).dedup_speakers.select("folder", "speaker_id", "row_pos", "person_id")
 
 
 def speaker_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Speaker table of built folders: sheet speakers plus placeholders."""
-    d = Collection(spark, tables_dir).speaker_dimension
+    d = Collection.shared(spark, tables_dir).speaker_dimension
     return d.select("folder", "speaker_id", "person_id", "attrs", "placeholder")
 
 
@@ -138,12 +138,12 @@ def speaker_json_column(d: DataFrame) -> DataFrame:
 
 def speaker_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every speaker of built folders as one JSON object."""
-    return speaker_json_column(Collection(spark, tables_dir).speaker_dimension)
+    return speaker_json_column(Collection.shared(spark, tables_dir).speaker_dimension)
 
 
 def silent_speakers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sheet speakers of built folders who never speak in the selected recordings."""
-    c = Collection(spark, tables_dir)
+    c = Collection.shared(spark, tables_dir)
     speaking = c.sentences.select("folder", "speaker_id").distinct()
     return c.dedup_speakers.join(speaking, ["folder", "speaker_id"], "left_anti").select(
         "folder", "speaker_id", "person_id"
@@ -152,18 +152,18 @@ def silent_speakers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def media_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audio file name of every current transcript under its folder's audio option."""
-    return Collection(spark, tables_dir).media_names.select("folder", "recording", "media")
+    return Collection.shared(spark, tables_dir).media_names.select("folder", "recording", "media")
 
 
 def media_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Selected recordings of requested folders matched to the audio files present."""
-    m = Collection(spark, tables_dir).media_manifest
+    m = Collection.shared(spark, tables_dir).media_manifest
     return m.select("folder", "recording", "media", "present", "bytes", "copy")
 
 
 def orphan_audio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audio files that no current transcript of their folder names as media."""
-    c = Collection(spark, tables_dir)
+    c = Collection.shared(spark, tables_dir)
     stems = c.media_names.select("folder", "stem").distinct()
     names = stems.select("folder", F.concat("stem", F.lit("_A.mp3")).alias("file_name")).unionByName(
         stems.select("folder", F.concat("stem", F.lit("_A.wav")).alias("file_name"))
@@ -174,7 +174,7 @@ def orphan_audio(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audio_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per folder, recordings with mp3, wav, both or no audio and the bytes present."""
-    c = Collection(spark, tables_dir)
+    c = Collection.shared(spark, tables_dir)
     recs = c.media_names.select("folder", "recording", "stem")
     audio = c.audio_files.select("folder", "file_name", "length")
     mp3 = audio.select("folder", F.col("file_name").alias("mp3_name"), F.col("length").alias("mp3_len"))
@@ -295,6 +295,6 @@ def token_line_columns(words: DataFrame) -> DataFrame:
 
 def token_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every word of built folders rendered as a tab-separated token line."""
-    w = token_line_columns(Collection(spark, tables_dir).words)
+    w = token_line_columns(Collection.shared(spark, tables_dir).words)
     return w.select(*SENTENCE_COLS, "word_pos", "note_category", "line")
 
