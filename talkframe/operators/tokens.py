@@ -2,9 +2,9 @@
 
 Tokenizing and cleaning run on the utterance's own row with higher-order array
 functions, so word positions come from array positions rather than a window.
-Word times need a running sum within the sentence; that window is partitioned
-by the sentence key, whose file part matches the partitioning of the parsed
-files, so it sorts within partitions and does not shuffle.
+Word times need a running sum within the sentence, done by a window
+partitioned by the sentence key: it shuffles the words once and sorts them
+within partitions, and a long annotation costs a sort, never a quadratic scan.
 """
 
 from __future__ import annotations

@@ -4,8 +4,8 @@ turn taking and simultaneous speech.
 Every function takes a SparkSession and the directory of input tables and
 works on the sentence and word layers of the folders whose build succeeds.
 Per-recording work (turn order, overlap chains, context windows) runs in
-windows partitioned by the recording's file, which the parsed layers are
-already partitioned by, so it needs no shuffle.
+windows partitioned by the recording's file: one recording is at most one
+transcript, so no window partition grows with the size of a folder.
 """
 
 from __future__ import annotations

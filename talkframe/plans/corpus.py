@@ -8,11 +8,12 @@ pays only for those.
 
 Data layout, and why it scales:
 
-* Current versions are chosen by an aggregate on (folder, file_name), which
-  leaves the files hash-partitioned by that key.  Parsing is narrow, and the
-  parsed table is checkpointed with that partitioning, so all per-file,
-  per-sentence and per-word work (explodes, windows, per-file aggregates)
-  runs without another shuffle.
+* Current versions are chosen by an aggregate on (folder, file_name).
+  Parsing is narrow and the parsed table is checkpointed once.  Explodes and
+  per-row rules run on it without a shuffle; the per-file window over
+  sentences (character offsets) and the per-sentence window over words (word
+  spans) each shuffle once, and the resulting sentence and word layers are
+  checkpointed, so that shuffle is not repeated by later queries.
 * Folder-wide running numbers (file positions for the file limit, recording
   ids, frame and character offsets) use :func:`running_totals`, a two-level
   prefix sum over range-partitioned blocks, so one huge folder is spread over
@@ -269,7 +270,10 @@ class Collection:
     @cached_property
     def local_sentences(self) -> DataFrame:
         """Sentences of the build scope with local frame spans, word arrays,
-        word count, characters and characters of earlier sentences."""
+        word count, characters and characters of earlier sentences.
+
+        Materialised: the timeline, the sentence layer and the word layer all
+        start from it."""
         spans = frame_spans(resolve_times(nonblank_utterances(tier_annotations(self.scoped_parsed))))
         s = word_arrays(spans)
         s = s.withColumn("n_words", F.size("words").cast("long")).withColumn(
@@ -281,7 +285,7 @@ class Collection:
             .orderBy("tier_pos", "anno_pos")
             .rowsBetween(Window.unboundedPreceding, -1)
         )
-        return s.withColumn("char_before", F.coalesce(F.sum("char_len").over(earlier), F.lit(0)))
+        return materialize(s.withColumn("char_before", F.coalesce(F.sum("char_len").over(earlier), F.lit(0))))
 
     @cached_property
     def timeline(self) -> DataFrame:
@@ -342,7 +346,10 @@ class Collection:
 
     @cached_property
     def words(self) -> DataFrame:
-        """The word layer: form, category, frames and characters of every word."""
+        """The word layer: form, category, frames and characters of every word.
+
+        Materialised: the word spans need one shuffle of the words by
+        sentence, paid once for all queries that read the layer."""
         src = self.local_sentences.withColumnRenamed("local_start", "sentence_start").withColumnRenamed(
             "local_end", "sentence_end"
         )
@@ -352,7 +359,7 @@ class Collection:
         t = self.timeline.select(*FILE_KEY, "offset", "char_offset")
         w = w.join(t, FILE_KEY)
         start = F.col("char_offset") + F.col("sentence_char_before") + F.col("char_before")
-        return w.select(
+        return materialize(w.select(
             *SENTENCE_KEY,
             "word_pos",
             "token_pos",
@@ -364,7 +371,7 @@ class Collection:
             (F.col("local_end") + F.col("offset")).alias("frame_end"),
             start.alias("char_start"),
             (start + F.col("char_len")).alias("char_end"),
-        )
+        ))
 
     @cached_property
     def recordings(self) -> DataFrame:

@@ -51,7 +51,13 @@ def materialize(df: DataFrame) -> DataFrame:
     if checkpoint_dir(spark):
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(spark.conf.get(CHECKPOINT_CONF))
-        return df.checkpoint(eager=True)
+        # Writing checkpoint files is a second job over the same rows; the
+        # cache lets it read what the first job computed instead of
+        # recomputing it.  Once written, the checkpoint files serve all reads.
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out = cached.checkpoint(eager=True)
+        cached.unpersist(blocking=False)
+        return out
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
