@@ -396,3 +396,44 @@ def folder_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         frames.alias("frames"),
         (frames / F.lit(float(FRAMES_PER_HOUR))).alias("hours"),
     )
+
+
+def extent_overlaps(recordings: DataFrame) -> DataFrame:
+    """Pairs of consecutive recordings (by recording_id within a folder) where
+    the earlier one's frame_end exceeds the later one's frame_start; overlap is
+    the number of frames the two extents share.  An equi-join on
+    recording_id + 1 pairs them, so no window spans a whole folder."""
+    a = recordings.select(
+        "folder",
+        (F.col("recording_id") + 1).alias("_next_id"),
+        "recording",
+        F.col("frame_start").alias("_a_start"),
+        "frame_end",
+    )
+    b = recordings.select(
+        "folder",
+        F.col("recording_id").alias("_next_id"),
+        F.col("recording").alias("next_recording"),
+        F.col("frame_start").alias("next_frame_start"),
+        F.col("frame_end").alias("_b_end"),
+    )
+    p = a.join(b, ["folder", "_next_id"]).where(F.col("frame_end") > F.col("next_frame_start"))
+    overlap = F.least("frame_end", "_b_end") - F.greatest("_a_start", "next_frame_start")
+    return p.select(
+        "folder",
+        "recording",
+        "next_recording",
+        "frame_end",
+        "next_frame_start",
+        F.greatest(overlap, F.lit(0)).cast("long").alias("overlap"),
+    )
+
+
+def recording_extent_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recordings whose frame extent reaches into the next recording's extent.
+
+    Recordings sit one after another on their folder's shared timeline, but a
+    recording's extent comes from its sentences and words: negative slot times
+    start it before its offset, and words may end after their sentence.  One
+    row per such pair of consecutive recordings of a built folder."""
+    return extent_overlaps(Collection.shared(spark, tables_dir).recordings)
