@@ -127,8 +127,10 @@ class Collection:
 
     @cached_property
     def positioned_names(self) -> DataFrame:
-        """Current '.xml' names with pos (name order within the folder) and group_size."""
-        return dense_positions(self.transcript_names, ["folder"], ["file_name"])
+        """Current '.xml' names with pos (name order within the folder) and group_size.
+
+        Materialised: the selection, readiness checks and media tables use it."""
+        return materialize(dense_positions(self.transcript_names, ["folder"], ["file_name"]))
 
     def select_files(self, limits: DataFrame) -> DataFrame:
         """Files kept by a file limit given per folder as ``limits(folder, file_limit)``:
@@ -176,7 +178,9 @@ class Collection:
 
     @cached_property
     def sheet_records(self) -> DataFrame:
-        return sheet_src.sheet_records(self.sheet_forms)
+        """Parsed records of every folder's latest sheet (materialised: headers,
+        bodies, validation and checks all start from it)."""
+        return materialize(sheet_src.sheet_records(self.sheet_forms))
 
     @cached_property
     def sheet_headers(self) -> DataFrame:
@@ -188,7 +192,7 @@ class Collection:
 
     @cached_property
     def sheet_validation(self) -> DataFrame:
-        return sheet_src.sheet_validation(self.sheet_forms, self.sheet_headers, self.sheet_body)
+        return materialize(sheet_src.sheet_validation(self.sheet_forms, self.sheet_headers, self.sheet_body))
 
     @cached_property
     def sheet_rows(self) -> DataFrame:
