@@ -27,6 +27,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -61,6 +62,17 @@ BUILT = "built"
 FAILED = "failed"
 
 
+def _input_files(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, ...]:
+    """Files of one input table; a table that is absent has none (queries that
+    need it fail when they read it)."""
+    try:
+        return tuple(sorted(read_table(spark, tables_dir, name).inputFiles()))
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return ()
+        raise
+
+
 class Collection:
     """All tables of a corpus build over the input tables in ``tables_dir``."""
 
@@ -89,7 +101,7 @@ class Collection:
         each is computed once.  The key holds the exact list of input files of
         every table, so a new delivery gives a new Collection."""
         files = tuple(
-            tuple(sorted(read_table(spark, tables_dir, t).inputFiles()))
+            _input_files(spark, tables_dir, t)
             for t in (TRANSCRIPTS, SPEAKER_SHEETS, AUDIO_FILES, CORPUS_META, BUILD_REQUESTS)
         )
         key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), files)
