@@ -242,7 +242,7 @@ def sheet_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect, input tables as views of the same names).
+# The same results stated in SQL (DuckDB dialect, input tables as views of the same names).
 # Each statement states the result of the query of the same name over the
 # landed tables; tests run both and compare the rows.
 

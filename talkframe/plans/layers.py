@@ -211,7 +211,7 @@ def audio_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB dialect) for the audio queries, which need no parsing.
+# The audio queries stated in SQL (DuckDB dialect); they need no parsing.
 
 MEDIA_NAMES_SQL = r"""
 WITH recordings AS (

@@ -182,8 +182,8 @@ def stream_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counted.groupBy("folder", "category").agg(F.sum("n_words").cast("long").alias("n_words"))
 
 
-# Reference SQL (DuckDB dialect): the final state of each stream after the
-# whole table has streamed, stated over the landed tables.
+# The final state of each stream after the whole table has streamed, stated
+# in SQL (DuckDB dialect) over the landed tables.
 
 TRANSCRIPT_STREAM_INGEST_SQL = r"""
 SELECT DISTINCT t.folder, t.file_name, t.landed_at, t.xml
