@@ -229,6 +229,35 @@ SELECT r.folder, r.recording,
 FROM recordings AS r LEFT JOIN req AS q ON q.folder = r.folder
 """
 
+MEDIA_MANIFEST_SQL = r"""
+WITH req AS (
+  SELECT folder, copy_audio, file_limit
+  FROM (SELECT folder, copy_audio, file_limit,
+               row_number() OVER (PARTITION BY folder ORDER BY requested_at DESC, request_id DESC) AS rn
+        FROM build_requests)
+  WHERE rn = 1),
+files AS (
+  SELECT folder, file_name,
+         row_number() OVER (PARTITION BY folder ORDER BY file_name) - 1 AS pos,
+         count(*) OVER (PARTITION BY folder) AS n_files
+  FROM (SELECT DISTINCT folder, file_name FROM transcripts WHERE suffix(file_name, '.xml'))),
+selected AS (
+  SELECT f.folder, regexp_replace(f.file_name, '\.xml$', '') AS recording, r.copy_audio
+  FROM files AS f JOIN req AS r ON r.folder = f.folder
+  WHERE r.file_limit IS NULL
+     OR (r.file_limit >= 0 AND f.pos < r.file_limit)
+     OR (r.file_limit < 0 AND f.pos < f.n_files + r.file_limit)),
+named AS (
+  SELECT folder, recording, copy_audio,
+         split_part(recording, '_T', 1) || CASE WHEN copy_audio THEN '_A.wav' ELSE '_A.mp3' END AS media
+  FROM selected)
+SELECT n.folder, n.recording, n.media,
+       a.path IS NOT NULL AS present,
+       a.length AS bytes,
+       a.path IS NOT NULL AND n.copy_audio AS copy
+FROM named AS n LEFT JOIN audio_files AS a ON a.folder = n.folder AND a.file_name = n.media
+"""
+
 ORPHAN_AUDIO_SQL = r"""
 WITH stems AS (
   SELECT DISTINCT folder, split_part(regexp_replace(file_name, '\.xml$', ''), '_T', 1) AS stem
