@@ -35,16 +35,22 @@ class Encoder:
 
     def __init__(self, path: str, runs: list[tuple[int, int, int]]):
         self.tokenizer = load(path)
-        self.rules = pieces.Rules(runs, special_strings(self.tokenizer))
+        self.rules = self.rules_of(runs, special_strings(self.tokenizer))
         self.kinds = pieces.class_table(runs)
         self.table = pieces.PieceTable(self._learn, self._forget)
         self._forget()
 
+    def rules_of(self, runs: list[tuple[int, int, int]], specials: tuple[str, ...]) -> pieces.Rules:
+        return pieces.Rules(runs, specials)
+
+    def ids_of(self, new: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+
     def _forget(self) -> None:
         self.ids, self.begin, self.size = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _learn(self, new: list[str]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        found = self.ids_of(new)
         size = np.fromiter(map(len, found), np.int64, len(found))
         self.begin = np.concatenate([self.begin, len(self.ids) + np.cumsum(size) - size])
         self.size = np.concatenate([self.size, size])
