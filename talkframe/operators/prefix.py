@@ -7,6 +7,10 @@ blocks; each block computes local running sums, the per-block totals (one row
 per block and group, so at most blocks + groups rows) get their own running
 sum, and that block offset is joined back.  Every step is bounded by the block
 size, not by the group size.
+
+The bounds of a range partitioning come from a sample, so two partitionings of
+the same rows may cut them differently.  The blocks are therefore written once,
+each row with its block number, and both branches read that table.
 """
 
 from __future__ import annotations
@@ -16,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from talkframe.session import materialize
+
 
 def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
@@ -32,15 +38,17 @@ def running_totals(
     sum of that value over the rows of the same group that sort strictly before
     this row by ``order``, and ``<name>_total`` holding the group total.
 
-    (group, order) must identify rows.  The result does not depend on how the
-    rows are cut into blocks."""
+    (group, order) must identify rows; an empty ``group`` makes one group of all
+    rows.  The result does not depend on how the rows are cut into blocks."""
     spark = df.sparkSession
     if num_blocks is None:
         num_blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     names = list(values)
     with_values = df.select("*", *[v.alias(f"_v_{n}") for n, v in values.items()])
-    blocked = with_values.repartitionByRange(num_blocks, *_cols(group), *_cols(order)).withColumn(
-        "_block", F.spark_partition_id()
+    blocked = materialize(
+        with_values.repartitionByRange(num_blocks, *_cols(group), *_cols(order)).withColumn(
+            "_block", F.spark_partition_id()
+        )
     )
     earlier = (
         Window.partitionBy("_block", *group)
@@ -63,9 +71,10 @@ def running_totals(
         *[F.coalesce(F.sum(f"_blk_{n}").over(earlier_blocks), F.lit(0)).alias(f"_off_{n}") for n in names],
         *[F.sum(f"_blk_{n}").over(whole_group).alias(f"_tot_{n}") for n in names],
     )
-    joined = local.join(block_offsets, ["_block", *group])
+    same = [local[c].eqNullSafe(block_offsets[c]) for c in group]
+    joined = local.join(block_offsets, [local["_block"] == block_offsets["_block"], *same])
     out = joined.select(
-        *df.columns,
+        *[local[c] for c in df.columns],
         *[(F.col(f"_loc_{n}") + F.col(f"_off_{n}")).alias(f"{n}_before") for n in names],
         *[F.col(f"_tot_{n}").alias(f"{n}_total") for n in names],
     )

@@ -44,21 +44,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for several consumers.
 
-    With a checkpoint folder the result is checkpointed there (lineage cut, so
-    a lost executor does not force re-parsing); otherwise it is persisted to
-    memory and disk."""
+    With a checkpoint folder the rows are written there as Parquet: a lost
+    executor costs no recomputation, and each reader fetches only the columns it
+    needs.  Otherwise they are persisted to memory and disk."""
     spark = df.sparkSession
-    if checkpoint_dir(spark):
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(spark.conf.get(CHECKPOINT_CONF))
-        # Writing checkpoint files is a second job over the same rows; the
-        # cache lets it read what the first job computed instead of
-        # recomputing it.  Once written, the checkpoint files serve all reads.
-        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-        out = cached.checkpoint(eager=True)
-        cached.unpersist(blocking=False)
-        return out
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    if not checkpoint_dir(spark):
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = scratch_path(spark, "table")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 _SESSION_RESULTS: dict[tuple, DataFrame] = {}
