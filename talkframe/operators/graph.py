@@ -46,3 +46,27 @@ def member_components(
             break
     sizes = labels.groupBy(*scope, "label").agg(F.count("*").alias("size"))
     return labels.join(sizes, [*scope, "label"])
+
+
+def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """(node, component) for every node of the links between columns ``a`` and ``b``; the component
+    is its least node.
+
+    Alternates two steps.  First every node hands its least neighbour to its larger neighbours,
+    then to its smaller ones.  Both keep the components whole, and the links become stars around the
+    least nodes after a number of rounds that grows with the logarithm of the longest chain."""
+    u, v = F.col("u"), F.col("v")
+    stars = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct()
+    state = None
+    while True:
+        both = stars.unionByName(stars.select(v.alias("u"), u.alias("v")))
+        least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("least"))
+        outward = both.join(least, "u").where(v > u).select(v.alias("u"), F.col("least").alias("v")).distinct()
+        least = outward.groupBy("u").agg(F.min("v").alias("least"))
+        inward = outward.join(least, "u").where(v != F.col("least")).select(v.alias("u"), F.col("least").alias("v"))
+        stars = materialize(inward.unionByName(least.select("u", F.col("least").alias("v"))).distinct())
+        before, state = state, stars.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+    roots = stars.select(v.alias("node"), v.alias("component")).distinct()
+    return stars.select(u.alias("node"), v.alias("component")).unionByName(roots)
