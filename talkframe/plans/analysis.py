@@ -331,9 +331,11 @@ def interviewer_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated vocabulary size per folder and over all folders ('*')."""
-    w = Collection.shared(spark, tables_dir).words
-    per_folder = w.groupBy("folder").agg(F.approx_count_distinct("form", 0.01).alias("distinct_forms"))
+    """Estimated vocabulary size per built folder and over all folders ('*'); 0 without words."""
+    c = Collection.shared(spark, tables_dir)
+    w = c.words
+    counted = w.groupBy("folder").agg(F.approx_count_distinct("form", 0.01).alias("distinct_forms"))
+    per_folder = c.built_folders.select("folder").join(counted, "folder", "left").fillna(0, ["distinct_forms"])
     overall = w.agg(F.approx_count_distinct("form", 0.01).alias("distinct_forms")).select(
         F.lit("*").alias("folder"), "distinct_forms"
     )
@@ -425,8 +427,8 @@ def extent_overlaps(recordings: DataFrame) -> DataFrame:
         "next_recording",
         "frame_end",
         "next_frame_start",
-        F.greatest(overlap, F.lit(0)).cast("long").alias("overlap"),
-    )
+        overlap.cast("long").alias("overlap"),
+    ).where("overlap > 0")
 
 
 def recording_extent_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:

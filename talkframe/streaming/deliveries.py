@@ -179,6 +179,8 @@ def stream_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     current = latest_per_key(log.select(*DELIVERY_KEY, "valid").distinct(), TRANSCRIPT_KEY, "landed_at")
     current = current.where(F.col("valid")).select(*DELIVERY_KEY)
     counted = log.where(F.col("category").isNotNull()).join(current, DELIVERY_KEY, "left_semi")
+    # A delivery that arrived again in a later batch was counted in both.
+    counted = counted.dropDuplicates([*DELIVERY_KEY, "category"])
     return counted.groupBy("folder", "category").agg(F.sum("n_words").cast("long").alias("n_words"))
 
 

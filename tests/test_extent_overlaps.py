@@ -21,7 +21,8 @@ def test_extent_overlaps_match_scan(spark, collection):
         for a, b in zip(rows, rows[1:]):
             if a.frame_end > b.frame_start:
                 shared = min(a.frame_end, b.frame_end) - max(a.frame_start, b.frame_start)
-                expected.add((folder, a.recording, b.recording, a.frame_end, b.frame_start, max(shared, 0)))
+                if shared > 0:
+                    expected.add((folder, a.recording, b.recording, a.frame_end, b.frame_start, shared))
     got = {tuple(r) for r in analysis.recording_extent_overlaps(spark, path).collect()}
     assert got == expected
 
@@ -43,6 +44,5 @@ def test_extent_overlaps_on_made_up_recordings(spark):
     got = sorted(tuple(r) for r in analysis.extent_overlaps(df).collect())
     assert got == [
         ("f", "r1", "r2", 100, 90, 10),
-        ("f", "r3", "r4", 300, 250, 0),
         ("g", "r1", "r2", 50, -10, 5),
     ]

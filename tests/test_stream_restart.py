@@ -33,6 +33,7 @@ def landed(spark):
     part = F.pmod(F.xxhash64("file_name", "landed_at", F.length("xml")), F.lit(3))
     drops = [rows.where(part == i) for i in range(3)]
     assert all(d.count() > 0 for d in drops)
+    drops[2] = drops[2].unionByName(drops[0])  # the first drop arrives again in a later batch
     return rows, drops
 
 
