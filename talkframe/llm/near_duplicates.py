@@ -4,16 +4,15 @@
    random place of the sketch; rounds go on until all places are filled, and a place keeps its
    least value.  Equal places estimate the shared part of two sets, with concentration bounds.
 2. Documents with equal sets are one class.  From here on only the first document of a class counts.
-3. Classes that agree in a band of places are candidates.  Each is compared with the first class of
-   its band, so a band of n classes gives n candidates, not n squared.
-4. Links are confirmed on the full sets and grouped into components.  Within a band, only classes that are
-   still in different components are then compared with each other.
+3. Classes that agree in a band of places are candidates, if their sketches are close.  Each is
+   compared with the first class of its band.  Links are confirmed on the full sets and grouped.
+4. Only classes of a band that are still in different groups are then compared pair by pair.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +28,10 @@ WIDTH = 5
 PERCENT = 75
 #: At a similarity of 0.75 a pair shares no band with a probability of 2 in 100,000.
 BANDS, ROWS = 40, 5
+#: Of a pair at 0.75, more than 73 of the 200 places differ in 6 of 100,000 cases.
+MOST_DIFFERENT = 73
+#: Bits that are kept of each place to compare sketches, and the 64-bit numbers that hold one bit of all.
+BITS, NUMBERS = 8, -(-BANDS * ROWS // 64)
 #: Ids that may be broadcast to pick rows of a table: 8 bytes each.
 MOST_BROADCAST = 4_000_000
 
@@ -69,7 +72,7 @@ def sketches(sets: list[np.ndarray], places: int) -> np.ndarray:
 
 
 def sketch_documents(documents: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, set_hash, bands) of every document; no bands without shingles."""
+    """(doc_id, n_shingles, set_hash, bands, marks) of every document; no bands without shingles."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,21 +81,28 @@ def sketch_documents(documents: DataFrame) -> DataFrame:
                 sets = [words.shingles(x, WIDTH) for x in group]
                 filled = [k for k, x in enumerate(sets) if len(x)]
                 bands: list[np.ndarray] = [np.zeros(0, np.int64)] * len(sets)
+                marks = list(bands)
                 if filled:
-                    found = sketches([sets[k] for k in filled], BANDS * ROWS).reshape(-1, BANDS, ROWS)
+                    places = sketches([sets[k] for k in filled], BANDS * ROWS)
+                    bits = np.zeros((len(filled), BITS, NUMBERS * 64), np.uint8)
+                    for k in range(BITS):
+                        bits[:, k, : places.shape[1]] = (places >> np.uint64(k)) & np.uint64(1)
+                    bits = np.packbits(bits.reshape(len(filled), -1), axis=1)
+                    found = places.reshape(-1, BANDS, ROWS)
                     key = np.zeros(found.shape[:2], np.uint64) + np.arange(BANDS, dtype=np.uint64)
                     for k in range(ROWS):
                         key = words.mixed(key ^ found[:, :, k], k)
-                    for k, row in zip(filled, key.view(np.int64), strict=True):
-                        bands[k] = row
+                    for k, row, mark in zip(filled, key.view(np.int64), bits.view(np.int64), strict=True):
+                        bands[k], marks[k] = row, mark
                 whole = np.array([words.mixed(x).sum(dtype=np.uint64) for x in sets], np.uint64).view(np.int64)
                 columns = [keys.slice(at, len(group)), pa.array([len(x) for x in sets], pa.int64()), pa.array(whole)]
                 yield pa.RecordBatch.from_arrays(
-                    [*columns, words.array_of(bands, "int64")], ["doc_id", "n_shingles", "set_hash", "bands"]
+                    [*columns, words.array_of(bands, "int64"), words.array_of(marks, "int64")],
+                    ["doc_id", "n_shingles", "set_hash", "bands", "marks"],
                 )
                 at += len(group)
 
-    schema = "doc_id long, n_shingles long, set_hash long, bands array<long>"
+    schema = "doc_id long, n_shingles long, set_hash long, bands array<long>, marks array<long>"
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(sketch, schema)
 
 
@@ -138,9 +148,52 @@ def confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").where(_similar(F.col("set_a"), F.col("set_b"))).select("a", "b")
 
 
-def _sizes_allow(a: Column, b: Column) -> Column:
-    """Sets of too different sizes can't be similar enough."""
-    return 100 * F.least(a, b) >= PERCENT * F.greatest(a, b)
+def _may_link(a: str, b: str) -> Column:
+    """Whether two different components' classes can be similar enough, by set size and sketch bits."""
+    one, two = F.col(a), F.col(b)
+    sizes = 100 * F.least(one["n"], two["n"]) >= PERCENT * F.greatest(one["n"], two["n"])
+    different = F.lit(0)
+    for k in range(NUMBERS):
+        places = [one["marks"][at].bitwiseXOR(two["marks"][at]) for at in range(k, BITS * NUMBERS, NUMBERS)]
+        different += F.bit_count(reduce(Column.bitwiseOR, places))
+    return (one["component"] != two["component"]) & sizes & (different <= MOST_DIFFERENT)
+
+
+def _pairs(rows: DataFrame) -> DataFrame:
+    return rows.select(F.least("one.id", "two.id").alias("a"), F.greatest("one.id", "two.id").alias("b")).distinct()
+
+
+def linked_classes(classes: DataFrame, documents: DataFrame) -> DataFrame:
+    """(node, component) of the classes that are linked with others.
+
+    First every class is compared with the first class of each of its bands: a band of n classes
+    gives n pairs, and large groups grow together.  Then the classes of a band that are still in
+    different components are compared pair by pair."""
+    members = materialize(classes.select(F.explode("bands").alias("band"), F.col("first").alias("id")))
+    repeated = members.groupBy("band").count().where("count > 1").select("band")
+    members = materialize(members.join(repeated, "band"))
+    known = classes.select(F.col("first").alias("id"), F.col("n_shingles").alias("n"), "marks")
+    spark = classes.sparkSession
+    links = tried = spark.createDataFrame([], "a long, b long")
+    groups = spark.createDataFrame([], "node long, component long")
+    for every_pair in (False, True):
+        placed = known.join(groups, F.col("id") == F.col("node"), "left")
+        placed = placed.select("id", F.struct("id", "n", "marks", F.coalesce("component", "id").alias("component")).alias("one"))
+        now = members.join(placed, "id").select("band", "one")
+        mixed = now.groupBy("band").agg(F.min("one.component").alias("low"), F.max("one.component").alias("high"))
+        apart = materialize(now.join(mixed.where("low < high").select("band"), "band"))
+        if every_pair:
+            other, ordered = apart.withColumnRenamed("one", "two"), F.col("one.id") < F.col("two.id")
+        else:
+            other, ordered = apart.groupBy("band").agg(F.min_by("one", "one.id").alias("two")), F.lit(True)
+        candidates = _pairs(apart.join(other, "band").where(ordered & _may_link("one", "two")))
+        candidates = materialize(candidates.join(tried, ["a", "b"], "left_anti"))
+        found = materialize(confirmed(candidates, documents))
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            groups = materialize(connected_components(links, "a", "b"))
+        tried = candidates
+    return groups
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -155,43 +208,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     classes = materialize(
         rows.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
         .groupBy("set_hash", "n_shingles")
-        .agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands"))
+        .agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands"), F.first("marks").alias("marks"))
     )
-    members = classes.select(F.explode("bands").alias("band"), F.col("first").alias("b"), F.col("n_shingles").alias("n_b"))
-    heads = (
-        members.groupBy("band")
-        .agg(F.min(F.struct("b", "n_b")).alias("head"), F.count("*").alias("n"))
-        .where("n > 1")
-        .select("band", F.col("head.b").alias("a"), F.col("head.n_b").alias("n_a"))
-    )
-    shared = materialize(members.join(heads, "band"))
-    near = _sizes_allow(F.col("n_a"), F.col("n_b"))
-    tried = materialize(shared.where(F.col("a") != F.col("b")).where(near).select("a", "b").distinct())
-    links = materialize(confirmed(tried, documents))
-    groups = materialize(connected_components(links, "a", "b"))
-
-    # Classes of one band that are still apart.
-    apart = shared.join(groups.withColumnRenamed("node", "b"), "b", "left").select(
-        "band", "b", "n_b", F.coalesce("component", "b").alias("component")
-    )
-    mixed = apart.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    apart = materialize(apart.join(mixed.where("low < high").select("band"), "band"))
-    other = apart.select("band", F.col("b").alias("a"), F.col("n_b").alias("n_a"), F.col("component").alias("of_a"))
-    rest = (
-        apart.join(other, "band")
-        .where((F.col("of_a") != F.col("component")) & (F.col("a") < F.col("b")) & near)
-        .select("a", "b")
-        .distinct()
-        .join(tried, ["a", "b"], "left_anti")
-    )
-    more = materialize(confirmed(materialize(rest), documents))
-    if not more.isEmpty():
-        groups = materialize(connected_components(links.unionByName(more), "a", "b"))
+    groups = linked_classes(classes, documents)
     found = classes.join(groups, F.col("first") == F.col("node"), "left").select(
         "set_hash", "n_shingles", F.coalesce("component", "first").alias("component_id")
     )
     linked = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return rows.drop("bands").join(found, ["set_hash", "n_shingles"], "left").select(
+    return rows.drop("bands", "marks").join(found, ["set_hash", "n_shingles"], "left").select(
         "doc_id",
         "n_shingles",
         F.when(F.col("doc_id").isNotNull(), linked).alias("component_id"),
