@@ -18,8 +18,10 @@ from talkframe.llm import pieces
 
 LENGTHS = (1, 2, 3)
 GRAMS = 1 << 15
-#: The model is fitted on about so many labelled texts of each language, of which some are landmarks.
-PER_LANGUAGE, LANDMARKS = 400, 60
+#: The model is fitted on about so many labelled texts of each language, and on so many in all.
+PER_LANGUAGE, MOST_TEXTS = 400, 8000
+#: Landmarks of each language, and in all.
+LANDMARKS, MOST_LANDMARKS = 60, 600
 #: The most frequent labels are learned; rarer ones count as unlabelled.
 MOST_LANGUAGES = 200
 PENALTY = 1e-3
@@ -57,19 +59,26 @@ class Model:
         return (grams / norm) @ self.weights
 
 
-def fit(grams: np.ndarray, labels: list[str]) -> Model:
+def _normalized(packed: np.ndarray) -> np.ndarray:
+    grams = np.unpackbits(packed, axis=1).astype(np.float32)
+    return grams / np.sqrt(np.maximum(grams.sum(axis=1, keepdims=True), 1))
+
+
+def fit(packed: np.ndarray, labels: list[str]) -> Model:
     """Kernel ridge regression, one language against the rest, over Nyström landmarks.
 
-    The kernel is a product of normalised presence rows, so the landmarks and their weights fold
-    into one matrix and a batch of texts is scored by one product."""
+    ``packed`` has the presence rows of the labelled texts, eight n-grams in a byte.  The kernel is a
+    product of normalised presence rows, so the landmarks and their weights fold into one matrix
+    and a batch of texts is scored by one product."""
     languages = sorted(set(labels))
     names = np.array(labels)
-    rows = grams / np.sqrt(np.maximum(grams.sum(axis=1, keepdims=True), 1))
-    landmarks = rows[np.concatenate([np.flatnonzero(names == x)[:LANDMARKS] for x in languages])]
+    each = max(1, min(LANDMARKS, MOST_LANDMARKS // len(languages)))
+    landmarks = _normalized(packed[np.concatenate([np.flatnonzero(names == x)[:each] for x in languages])])
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
     good = values > 1e-6 * values.max()
     project = vectors[:, good] / np.sqrt(values[good])
-    features = (rows @ landmarks.T) @ project
+    kernel = [_normalized(packed[k : k + 128]) @ landmarks.T for k in range(0, len(packed), 128)]
+    features = np.concatenate(kernel) @ project
     share = np.array([np.mean(names == x) for x in languages])
     target = np.where(names[:, None] == np.array(languages), 1.0, -1.0)
     # Each language weighs as much as the rest.
@@ -91,8 +100,9 @@ def train(labelled: DataFrame) -> Model | None:
     counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
     if not counts:
         return None
+    each = min(PER_LANGUAGE, MOST_TEXTS // len(counts))
     # A hash of the text picks the sample: the same one on every run, however the rows are stored.
-    share = F.coalesce(*[F.when(F.col("lang") == r["lang"], PER_LANGUAGE / r["count"]) for r in counts], F.lit(0.0))
+    share = F.coalesce(*[F.when(F.col("lang") == r["lang"], each / r["count"]) for r in counts], F.lit(0.0))
     sample = labelled.where((F.xxhash64("text") / 2.0**64 + 0.5) < share)
 
     def pack(texts: pa.Array) -> pa.Array:
@@ -100,9 +110,10 @@ def train(labelled: DataFrame) -> Model | None:
         return pa.array([np.packbits(x > 0).tobytes() for x in grams], pa.binary())
 
     rows = sample.select("lang", F.arrow_udf(pack, "binary")("text").alias("grams")).collect()
-    grams = np.stack([np.unpackbits(np.frombuffer(r["grams"], np.uint8)) for r in rows]).astype(np.float32) if rows else None
-    filled = [k for k, r in enumerate(rows) if grams[k].any()]
-    return fit(grams[filled], [rows[k]["lang"] for k in filled]) if filled else None
+    rows = [r for r in rows if any(r["grams"])]
+    if not rows:
+        return None
+    return fit(np.stack([np.frombuffer(r["grams"], np.uint8) for r in rows]), [r["lang"] for r in rows])
 
 
 def language(text: Column, model: Model | None) -> Column:
