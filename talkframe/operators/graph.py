@@ -1,11 +1,4 @@
-"""Connected components of a bipartite membership graph (members in containers).
-
-Every member starts labelled with itself; each round a container takes the
-least label of its members and every member the least label of its
-containers.  After the round in which no label changes, every member holds
-the least member of its component.  Each round is two aggregations over the
-edge table; labels are materialised between rounds to keep the plan short.
-"""
+"""Connected components of links between nodes, and of members that share containers."""
 
 from __future__ import annotations
 
@@ -17,37 +10,6 @@ from pyspark.sql import functions as F
 from talkframe.session import materialize
 
 
-def member_components(
-    edges: DataFrame, scope: Sequence[str], container: str, member: str
-) -> DataFrame:
-    """Per (scope, member): label = least member of its connected component,
-    size = number of members in it.  ``edges`` holds (scope, container, member)."""
-    e = materialize(edges.select(*scope, container, member).distinct())
-    labels = materialize(e.select(*scope, member).distinct().withColumn("label", F.col(member)))
-    while True:
-        per_container = (
-            e.join(labels, [*scope, member]).groupBy(*scope, container).agg(F.min("label").alias("label"))
-        )
-        nxt = (
-            e.join(per_container, [*scope, container])
-            .groupBy(*scope, member)
-            .agg(F.min("label").alias("label"))
-        )
-        nxt = materialize(nxt)
-        changed = (
-            nxt.alias("n")
-            .join(labels.alias("o"), [*scope, member])
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = nxt
-        if changed == 0:
-            break
-    sizes = labels.groupBy(*scope, "label").agg(F.count("*").alias("size"))
-    return labels.join(sizes, [*scope, "label"])
-
-
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """(node, component) for every node of the links between columns ``a`` and ``b``; the component
     is its least node.
@@ -70,3 +32,31 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
             break
     roots = stars.select(v.alias("node"), v.alias("component")).distinct()
     return stars.select(u.alias("node"), v.alias("component")).unionByName(roots)
+
+
+def member_components(
+    edges: DataFrame, scope: Sequence[str], container: str, member: str
+) -> DataFrame:
+    """Per (scope, member): label = least member of its connected component,
+    size = number of members in it.  ``edges`` holds (scope, container, member),
+    none of them null.
+
+    Every member is linked with the least member of its container, so a
+    container of n members gives n links."""
+    e = materialize(edges.select(*scope, container, member).distinct())
+    least = e.groupBy(*scope, container).agg(F.min(member).alias("_least"))
+    links = e.join(least, [*scope, container]).select(
+        F.struct(*scope, F.col(member).alias("member")).alias("a"),
+        F.struct(*scope, F.col("_least").alias("member")).alias("b"),
+    )
+    found = connected_components(links, "a", "b")
+    nodes = e.select(F.struct(*scope, F.col(member).alias("member")).alias("node")).distinct()
+    labels = materialize(
+        nodes.join(found, "node", "left").select(
+            *[F.col(f"node.{c}").alias(c) for c in scope],
+            F.col("node.member").alias(member),
+            F.coalesce("component.member", "node.member").alias("label"),
+        )
+    )
+    sizes = labels.groupBy(*scope, "label").agg(F.count("*").alias("size"))
+    return labels.join(sizes, [*scope, "label"])

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from talkframe.functions.text import pause_seconds
 from talkframe.functions.timing import FRAMES_PER_HOUR, FRAMES_PER_MINUTE
 from talkframe.operators.graph import member_components
-from talkframe.operators.ranking import top_k
 from talkframe.plans.corpus import Collection
 
 FILE_KEY = ["folder", "file_name"]
@@ -62,7 +61,8 @@ def longest_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten sentences with most words in each built folder."""
     s = Collection.shared(spark, tables_dir).sentences
     order = [F.col("n_words").desc(), F.col("recording"), F.col("tier_pos"), F.col("anno_pos")]
-    t = top_k(s, ["folder"], order, 10, F.col("file_name"))
+    # Spark keeps the first ten of each task before the shuffle, so a large folder is no large window.
+    t = s.withColumn("rank", F.row_number().over(Window.partitionBy("folder").orderBy(*order))).where("rank <= 10")
     return t.select(
         "folder",
         F.col("rank").cast("int").alias("rank"),
@@ -80,7 +80,8 @@ def top_forms_per_speaker(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each speaker's five most frequent plain word forms."""
     w = Collection.shared(spark, tables_dir).words.where(F.col("category").isin(PLAIN_CATEGORIES))
     counts = w.groupBy("folder", "speaker_id", "form").agg(F.count("*").alias("n"))
-    t = top_k(counts, ["folder", "speaker_id"], [F.col("n").desc(), F.col("form")], 5, F.col("form"))
+    order = Window.partitionBy("folder", "speaker_id").orderBy(F.col("n").desc(), "form")
+    t = counts.withColumn("rank", F.row_number().over(order)).where("rank <= 5")
     return t.select("folder", "speaker_id", F.col("rank").cast("int").alias("rank"), "form", "n")
 
 
@@ -137,28 +138,29 @@ def form_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def form_bigrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of adjacent form pairs within sentences."""
-    w = Collection.shared(spark, tables_dir).words
-    nxt = F.lead("form").over(Window.partitionBy("folder", "file_name", "tier_pos", "anno_pos").orderBy("word_pos"))
-    pairs = w.select("folder", F.col("form").alias("first"), nxt.alias("second")).where(
-        F.col("second").isNotNull()
-    )
+    forms, n = F.col("words.form"), F.greatest(F.size("words") - 1, F.lit(0))
+    neighbours = F.arrays_zip(F.slice(forms, 1, n).alias("first"), F.slice(forms, 2, n).alias("second"))
+    pairs = Collection.shared(spark, tables_dir).local_sentences.select("folder", F.inline(neighbours))
     return pairs.groupBy("folder", "first", "second").agg(F.count("*").alias("n"))
 
 
 def keyword_in_context_of(c: Collection, q: str) -> DataFrame:
     """Concordance of the word ``q`` (case-insensitive) with five words of
     context on each side, never crossing sentences."""
-    w = c.words
-    sentence = Window.partitionBy("folder", "file_name", "tier_pos", "anno_pos").orderBy("word_pos")
-    left = F.collect_list("form").over(sentence.rowsBetween(-5, -1))
-    right = F.collect_list("form").over(sentence.rowsBetween(1, 5))
-    hits = c.words.where(F.lower("form") == F.lower(F.lit(q))).select(
-        "folder", "file_name", "tier_pos", "anno_pos"
-    ).distinct()
-    ctx = w.join(hits, ["folder", "file_name", "tier_pos", "anno_pos"], "left_semi")
-    ctx = ctx.withColumn("left", F.concat_ws(" ", left)).withColumn("right", F.concat_ws(" ", right))
-    return ctx.where(F.lower("form") == F.lower(F.lit(q))).select(
-        *SENTENCE_COLS, "word_pos", "speaker_id", "form", "left", "right", "frame_start", "frame_end"
+    key = ["folder", "file_name", "tier_pos", "anno_pos"]
+    hits = c.words.where(F.lower("form") == F.lower(F.lit(q)))
+    forms = c.local_sentences.select(*key, F.col("words.form").alias("forms"))
+    at = F.col("word_pos")
+    left = F.slice("forms", F.greatest(at - 4, F.lit(1)), F.least(at, F.lit(5)))
+    return hits.join(forms, key).select(
+        *SENTENCE_COLS,
+        "word_pos",
+        "speaker_id",
+        "form",
+        F.concat_ws(" ", left).alias("left"),
+        F.concat_ws(" ", F.slice("forms", at + 2, F.lit(5))).alias("right"),
+        "frame_start",
+        "frame_end",
     )
 
 
@@ -170,38 +172,44 @@ def keyword_in_context(spark: SparkSession, tables_dir: str, q: str = "ehm") ->
 def overlapping_pairs(sentences: DataFrame, bin_frames: int = OVERLAP_BIN_FRAMES) -> DataFrame:
     """Pairs of sentences of one recording by different speakers whose spans overlap.
 
-    Each forward sentence is listed in every time bin it touches and pairs are
-    found by an equi-join on (file, bin); a pair is kept only in the bin of its
-    later start, which both sentences cover, so it appears once."""
-    s = sentences.where(F.col("frame_start") < F.col("frame_end"))
-    bins = F.sequence(
-        F.floor(F.col("frame_start") / bin_frames).cast("long"),
-        F.floor((F.col("frame_end") - 1) / bin_frames).cast("long"),
+    Of two overlapping sentences one covers the start of the other.  Each forward sentence is listed
+    in the time bins that it covers, and pairs come from an equi-join with the bins of the starts.
+    Bins double in width until a sentence covers at most two or three, so a wrong time that makes a
+    sentence last for years costs no more rows than others."""
+    s = sentences.where(F.col("frame_start") < F.col("frame_end")).select(
+        *FILE_KEY, "recording", F.struct("tier_pos", "anno_pos", "speaker_id").alias("who"), "frame_start", "frame_end"
+    )
+    length = F.col("frame_end") - F.col("frame_start")
+    s = s.withColumn("level", F.greatest(F.ceil(F.log2(length / bin_frames)), F.lit(0)).cast("int"))
+    width = F.lit(bin_frames) * F.pow(F.lit(2.0), F.col("level"))
+    first, last = F.floor(F.col("frame_start") / width), F.floor((F.col("frame_end") - 1) / width)
+    covering = s.withColumn("bin", F.explode(F.sequence(first, last)))
+    levels = s.select(*FILE_KEY, "level").distinct()
+    starts = s.drop("level").join(levels, FILE_KEY).select(
+        *FILE_KEY,
+        "level",
+        first.alias("bin"),
+        F.col("who").alias("other"),
+        F.col("frame_start").alias("other_start"),
+        F.col("frame_end").alias("other_end"),
     )
-    cols = ["tier_pos", "anno_pos", "speaker_id", "frame_start", "frame_end"]
-    binned = s.select(*FILE_KEY, "recording", *cols, F.explode(bins).alias("bin"))
-    a = binned.select(*FILE_KEY, "recording", "bin", *[F.col(c).alias(f"a_{c}") for c in cols])
-    b = binned.select(*FILE_KEY, "bin", *[F.col(c).alias(f"b_{c}") for c in cols])
-    p = a.join(b, [*FILE_KEY, "bin"])
-    later_start = F.greatest("a_frame_start", "b_frame_start")
-    overlap = F.least("a_frame_end", "b_frame_end") - later_start
-    p = p.where(
-        (F.struct("a_tier_pos", "a_anno_pos") < F.struct("b_tier_pos", "b_anno_pos"))
-        & (F.col("a_speaker_id") != F.col("b_speaker_id"))
-        & (overlap > 0)
-        & (F.floor(later_start / bin_frames) == F.col("bin"))
+    p = covering.join(starts, [*FILE_KEY, "level", "bin"]).where(
+        (F.struct("frame_start", "who") < F.struct("other_start", "other"))
+        & (F.col("other_start") < F.col("frame_end"))
+        & (F.col("who.speaker_id") != F.col("other.speaker_id"))
     )
+    a, b = F.least("who", "other"), F.greatest("who", "other")
     return p.select(
         "folder",
         "file_name",
         "recording",
-        "a_tier_pos",
-        "a_anno_pos",
-        "b_tier_pos",
-        "b_anno_pos",
-        F.col("a_speaker_id").alias("a_speaker"),
-        F.col("b_speaker_id").alias("b_speaker"),
-        overlap.alias("overlap"),
+        a["tier_pos"].alias("a_tier_pos"),
+        a["anno_pos"].alias("a_anno_pos"),
+        b["tier_pos"].alias("b_tier_pos"),
+        b["anno_pos"].alias("b_anno_pos"),
+        a["speaker_id"].alias("a_speaker"),
+        b["speaker_id"].alias("b_speaker"),
+        (F.least("frame_end", "other_end") - F.col("other_start")).alias("overlap"),
     )
 
 
@@ -294,12 +302,10 @@ def demographic_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_speaker = c.sentences.groupBy("folder", "speaker_id").agg(
         F.count("*").alias("n_sentences"), F.sum("n_words").cast("long").alias("n_words")
     )
-    dim = c.speaker_dimension.select(
-        "folder",
-        "speaker_id",
-        F.when(
-            F.col("placeholder"), F.lit("")
-        ).otherwise(F.coalesce(F.col("attrs")["Gender"], F.col("attrs")["gender"], F.lit(""))).alias("gender"),
+    # Clean sheets name the column 'Gender', repaired ones 'gender'.
+    column = F.when(F.col("raw_form"), "gender").otherwise("Gender")
+    dim = c.speaker_dimension.join(c.sheet_validation.select("folder", "raw_form"), "folder").select(
+        "folder", "speaker_id", F.element_at("attrs", column).alias("gender")
     )
     j = per_speaker.join(dim, ["folder", "speaker_id"], "left").withColumn(
         "gender", F.coalesce(F.col("gender"), F.lit(""))

@@ -42,7 +42,7 @@ from talkframe.operators.utterances import (
     tier_annotations,
     tiers,
 )
-from talkframe.session import materialize, session_result
+from talkframe.session import materialize
 from talkframe.sources import meta as meta_src
 from talkframe.sources import sheets as sheet_src
 from talkframe.sources.requests import latest_requests
@@ -57,20 +57,27 @@ from talkframe.sources.tables import (
 from talkframe.sources.transcripts import current_transcripts, is_transcript_name, parse_transcripts
 
 FILE_KEY = ["folder", "file_name"]
-_SHARED: dict[tuple, Collection] = {}
+_SHARED: dict[tuple, tuple[tuple, Collection]] = {}
 BUILT = "built"
 FAILED = "failed"
 
 
-def _input_files(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, ...]:
-    """Files of one input table; a table that is absent has none (queries that
-    need it fail when they read it)."""
-    try:
-        return tuple(sorted(read_table(spark, tables_dir, name).inputFiles()))
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return ()
-        raise
+def _input_state(spark: SparkSession, tables_dir: str) -> tuple:
+    """Number and combined hash of the names, sizes and times of all input files.
+
+    Only the file listing is read.  A table that is absent has no files (queries
+    that need it fail when they read it)."""
+    files = spark.createDataFrame([], "path string, modificationTime timestamp, length long")
+    for name in (TRANSCRIPTS, SPEAKER_SHEETS, AUDIO_FILES, CORPUS_META, BUILD_REQUESTS):
+        try:
+            table = spark.read.format("binaryFile").load(f"{tables_dir.rstrip('/')}/{name}.parquet")
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err):
+                continue
+            raise
+        files = files.unionByName(table.select(files.columns))
+    marks = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
+    return tuple(files.agg(F.count("*"), F.sum(marks)).first())
 
 
 class Collection:
@@ -98,16 +105,13 @@ class Collection:
 
         Queries of one application share its materialised tables (parsed
         transcripts, folder status, build scope, timeline, speaker table), so
-        each is computed once.  The key holds the exact list of input files of
-        every table, so a new delivery gives a new Collection."""
-        files = tuple(
-            _input_files(spark, tables_dir, t)
-            for t in (TRANSCRIPTS, SPEAKER_SHEETS, AUDIO_FILES, CORPUS_META, BUILD_REQUESTS)
-        )
-        key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), files)
-        if key not in _SHARED:
-            _SHARED[key] = cls(spark, tables_dir)
-        return _SHARED[key]
+        each is computed once.  A new or replaced input file gives a new
+        Collection, which takes the place of the old one."""
+        key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
+        state = _input_state(spark, tables_dir)
+        if key not in _SHARED or _SHARED[key][0] != state:
+            _SHARED[key] = (state, cls(spark, tables_dir))
+        return _SHARED[key][1]
 
     # ------------------------------------------------------------------ inputs
     def table(self, name: str) -> DataFrame:
@@ -166,13 +170,13 @@ class Collection:
     # ----------------------------------------------------------------- parsing
     @cached_property
     def parsed(self) -> DataFrame:
-        """Every current '.xml' transcript parsed and validated.
+        """Current '.xml' transcripts parsed and validated (materialised).
 
-        Materialised once per application and set of input files."""
-        key = ("parsed", self.tables_dir, tuple(sorted(self.transcripts.inputFiles())))
-        return session_result(
-            self.spark, key, lambda: parse_transcripts(current_transcripts(self.transcripts))
-        )
+        A build of some folders parses only the files that it selects."""
+        landed = self.transcripts
+        if self.folders is not None:
+            landed = landed.join(self.selection.select(*FILE_KEY), FILE_KEY, "left_semi")
+        return materialize(parse_transcripts(current_transcripts(landed)))
 
     @cached_property
     def file_status(self) -> DataFrame:
@@ -461,6 +465,13 @@ class Collection:
     def audio_files(self) -> DataFrame:
         return self.table(AUDIO_FILES)
 
+    @cached_property
+    def audio_by_name(self) -> DataFrame:
+        """(folder, media, path, bytes): of several files with one name, that with the least path."""
+        named = self.audio_files.groupBy("folder", F.col("file_name").alias("media"))
+        found = named.agg(F.min(F.struct("path", F.col("length").alias("bytes"))).alias("_a"))
+        return found.select("folder", "media", "_a.path", "_a.bytes")
+
     @cached_property
     def media_names(self) -> DataFrame:
         """Audio name of every current '.xml' transcript under its folder's option."""
@@ -479,10 +490,7 @@ class Collection:
         """Selected recordings of requested folders matched to the audio present."""
         sel = self.selection.join(self.requests.select("folder", "copy_audio"), "folder")
         m = sel.join(self.media_names.select(*FILE_KEY, "media"), FILE_KEY)
-        audio = self.audio_files.select(
-            "folder", F.col("file_name").alias("media"), F.col("length").alias("bytes"), "path"
-        )
-        m = m.join(audio, ["folder", "media"], "left")
+        m = m.join(self.audio_by_name, ["folder", "media"], "left")
         present = F.col("path").isNotNull()
         return m.select(
             "folder",

@@ -16,6 +16,7 @@ from talkframe.functions.text import category, clean_form, strip_ws
 from talkframe.operators import tokens as tok
 from talkframe.operators import utterances as utt
 from talkframe.plans.corpus import Collection
+from talkframe.sources.sheets import distinct_names
 
 SENTENCE_COLS = ["folder", "recording", "tier_pos", "anno_pos"]
 
@@ -129,10 +130,8 @@ def speaker_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def speaker_json_column(d: DataFrame) -> DataFrame:
     """Speaker rows packed as JSON objects: id, person_id, then the sheet columns."""
-    members = F.map_concat(
-        F.create_map(F.lit("id"), F.col("speaker_id"), F.lit("person_id"), F.col("person_id")),
-        F.map_from_arrays("columns", "values"),
-    )
+    names = distinct_names(F.concat(F.array(F.lit("id"), F.lit("person_id")), F.col("columns")))
+    members = F.map_from_arrays(names, F.concat(F.array("speaker_id", "person_id"), F.col("values")))
     return d.select("folder", "speaker_id", F.to_json(members).alias("speaker"))
 
 

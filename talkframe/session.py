@@ -53,18 +53,3 @@ def materialize(df: DataFrame) -> DataFrame:
     path = scratch_path(spark, "table")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-_SESSION_RESULTS: dict[tuple, DataFrame] = {}
-
-
-def session_result(spark: SparkSession, key: tuple, build) -> DataFrame:
-    """A materialised result shared by all queries of this Spark application.
-
-    ``key`` must identify the inputs completely (for landed tables: their
-    folder and the exact list of files), so new deliveries give a new key.
-    Used for the parsed transcripts, which every corpus query starts from."""
-    full_key = (spark.sparkContext.applicationId, *key)
-    if full_key not in _SESSION_RESULTS:
-        _SESSION_RESULTS[full_key] = materialize(build())
-    return _SESSION_RESULTS[full_key]

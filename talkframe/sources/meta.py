@@ -48,11 +48,28 @@ def meta_validation(meta: DataFrame) -> DataFrame:
     )
 
 
+def _numbers_as_strings(json: Column) -> Column:
+    """JSON text with every number in quotes, so that reading it keeps the digits as written."""
+    parts = F.regexp_extract_all(json, F.lit(r'(?s)("(?:[^"\\]++|\\.)*+"|-?[0-9][0-9.eE+-]*+|[^"0-9-]++)'), 1)
+    quoted = F.transform(
+        parts, lambda p: F.when(p.rlike(r"\A-?[0-9]"), F.concat(F.lit('"'), p, F.lit('"'))).otherwise(p)
+    )
+    return F.array_join(quoted, "")
+
+
 def meta_text(meta: DataFrame) -> DataFrame:
     """Descriptor fields as text: strings as they are, other JSON values as
-    their JSON text."""
-    j = F.col("meta_json")
-    return meta.select(
-        "folder",
-        *[F.get_json_object(j, f"$.{k}").alias(k) for k in REQUIRED_KEYS],
-    )
+    their JSON text, just as written (1.10 stays 1.10, null is 'null')."""
+    fields = F.from_json("meta_json", ", ".join(f"{k} string" for k in REQUIRED_KEYS))
+    numbers = _numbers_as_strings(F.col("meta_json"))
+    doc = F.try_parse_json(F.col("meta_json"))
+
+    def text(key: str) -> Column:
+        kind = F.when(_member(doc, key).isNotNull(), _kind(_member(doc, key)))
+        return (
+            F.when(kind == "null", "null")
+            .when(kind == "number", F.get_json_object(numbers, f"$.{key}"))
+            .otherwise(fields[key])
+        )
+
+    return meta.select("folder", *[text(k).alias(k) for k in REQUIRED_KEYS])

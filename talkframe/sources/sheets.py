@@ -35,8 +35,12 @@ RAW_COLUMNS = [
 RAW_PREAMBLE = 4
 PERSON_ID = "person_id"
 
-_RECORD = r'((?:"[^"]*+"|[^"\r\n]++)*+)(?:\r\n|\n|\r|\z)'
-_FIELD = r',("(?:[^"]|"")*+"|[^,]*+)'
+# A field is quoted only if it begins with a quote; a quote further in is plain text.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+(?:"|\z)'
+_CELL = rf'(?:{_QUOTED})?+[^,\r\n]*+'
+_RECORD = rf'({_CELL}(?:,{_CELL})*+)(?:\r\n|\n|\r|\z)'
+_FIELD = rf',((?:{_QUOTED})?+[^,]*+)'
+_QUOTED_PARTS = r'(?s)\A"([^"]*+(?:""[^"]*+)*+)(?:"(.*))?\z'
 _LINE = r"([^\r\n]*+)(?:\r\n|\n|\r|\z)"
 
 
@@ -69,18 +73,28 @@ def split_lines(text: Column) -> Column:
     return _drop_end_match(F.regexp_extract_all(text, F.lit(_LINE), 1))
 
 
-def _inner(quoted: Column) -> Column:
-    """Text between the enclosing quotes of a quoted field."""
-    return F.regexp_replace(quoted, r'\A"|"\z', "")
+def _unquoted(field: Column) -> Column:
+    """Text of a quoted field: doubled quotes become one, text after the closing quote stays."""
+    inner = F.replace(F.regexp_extract(field, _QUOTED_PARTS, 1), F.lit('""'), F.lit('"'))
+    return F.concat(inner, F.regexp_extract(field, _QUOTED_PARTS, 2))
 
 
 def split_fields(record: Column) -> Column:
     """Array of the unquoted field values of one record."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
-    return F.transform(
-        raw,
-        lambda f: F.when(f.startswith('"'), F.replace(_inner(f), F.lit('""'), F.lit('"'))).otherwise(f),
-    )
+    return F.transform(raw, lambda f: F.when(f.startswith('"'), _unquoted(f)).otherwise(f))
+
+
+def distinct_names(names: Column) -> Column:
+    """The names with repeated ones told apart by the least free number: a, a becomes a, a.1."""
+
+    def add(done: Column, name: Column) -> Column:
+        numbers = F.sequence(F.lit(1), F.size(done) + F.size(names) + 1)
+        numbered = F.transform(numbers, lambda k: F.concat(name, F.lit("."), k.cast("string")))
+        free = F.filter(numbered, lambda n: ~F.array_contains(done, n) & ~F.array_contains(names, n))
+        return F.concat(done, F.array(F.when(F.array_contains(done, name), free[0]).otherwise(name)))
+
+    return F.aggregate(names, F.array().cast("array<string>"), add)
 
 
 def sheet_records(sheets: DataFrame) -> DataFrame:
@@ -108,14 +122,17 @@ def sheet_forms(latest: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def clean_headers(records: DataFrame, forms: DataFrame) -> DataFrame:
-    """First non-blank record of every clean-form sheet: folder, header, header_pos."""
+    """First non-blank record of every clean-form sheet: folder, header, header_pos.
+
+    Spreadsheets often repeat a column name or leave several empty; the header has them told apart."""
     clean = forms.where(~F.col("raw_form")).select("folder")
-    return (
+    first = (
         records.where(~F.col("blank"))
         .join(clean, "folder", "left_semi")
         .groupBy("folder")
         .agg(F.min_by("fields", "rec_pos").alias("header"), F.min("rec_pos").alias("header_pos"))
     )
+    return first.withColumn("header", distinct_names(F.col("header")))
 
 
 def sheet_body(records: DataFrame, forms: DataFrame, headers: DataFrame) -> DataFrame:
