@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from talkframe.functions.text import strip_ws
 from talkframe.operators import utterances as utt
 from talkframe.plans.corpus import Collection
+from talkframe.session import write_table
 from talkframe.sources import sheets as sheet_src
 from talkframe.sources.requests import latest_requests
 from talkframe.sources.tables import BUILD_REQUESTS, CORPUS_META, SPEAKER_SHEETS
@@ -19,18 +20,30 @@ from talkframe.sources.transcripts import latest_versions
 from talkframe.sources.meta import meta_validation as _meta_validation
 
 
+def _with_quarantine(checked: DataFrame, name: str) -> DataFrame:
+    """``checked``, whose invalid rows are written as table ``name`` with their reason."""
+    write_table(checked.where("status = 'invalid'"), name)
+    return checked
+
+
 def latest_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current version of every delivered file, any suffix, with its version count."""
+    """Current version of every delivered file, any suffix, with its version count.
+
+    They are written as table ``current_transcripts``."""
     c = Collection.shared(spark, tables_dir)
-    return latest_versions(c.transcripts).select(
+    latest = latest_versions(c.transcripts).select(
         "folder", "file_name", "landed_at", "xml", F.col("versions").cast("long")
     )
+    return write_table(latest, "current_transcripts")
 
 
 def validate_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every current '.xml' transcript with 'valid'/'invalid' and the first reason."""
     c = Collection.shared(spark, tables_dir)
-    return c.file_status.select("folder", "file_name", "recording", "landed_at", "status", "reason")
+    return _with_quarantine(
+        c.file_status.select("folder", "file_name", "recording", "landed_at", "status", "reason"),
+        "quarantined_transcripts",
+    )
 
 
 def latest_build_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,12 +180,14 @@ def landing_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def meta_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every folder's metadata document checked for the fields a build needs."""
-    return _meta_validation(Collection.shared(spark, tables_dir).table(CORPUS_META))
+    checked = _meta_validation(Collection.shared(spark, tables_dir).table(CORPUS_META))
+    return _with_quarantine(checked, "quarantined_metadata")
 
 
 def validate_speaker_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each folder's latest speaker sheet checked in its declared form."""
-    return Collection.shared(spark, tables_dir).sheet_validation.drop("header")
+    checked = Collection.shared(spark, tables_dir).sheet_validation.drop("header")
+    return _with_quarantine(checked, "quarantined_sheets")
 
 
 def scan_speakers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,14 +199,17 @@ def scan_speakers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repair_speaker_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Person records of valid raw-form sheets, in the eleven named columns."""
+    """Person records of valid raw-form sheets, in the eleven named columns.
+
+    They are written as table ``repaired_sheets``; the delivered sheets stay as they are."""
     r = Collection.shared(spark, tables_dir).sheet_rows.where(F.col("raw_form"))
-    return r.select(
+    repaired = r.select(
         "folder",
         "row_pos",
         "person_id",
         *[F.col("values")[i].alias(name) for i, name in enumerate(sheet_src.RAW_COLUMNS[1:])],
     )
+    return write_table(repaired, "repaired_sheets")
 
 
 def drop_blank_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 OUTPUT_CONF = "talkframe.output.dir"
@@ -53,3 +55,26 @@ def materialize(df: DataFrame) -> DataFrame:
     path = scratch_path(spark, "table")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def new_run_id() -> str:
+    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+
+
+def write_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as the current version of table ``name`` in the output folder; returns the written rows.
+
+    Each version has its own folder and is recorded once it is complete, so readers never see a part."""
+    spark, run = df.sparkSession, new_run_id()
+    out = output_dir(spark)
+    df.write.parquet(f"{out}/tables/{name}/{run}")
+    version = spark.range(1, numPartitions=1).select(F.lit(run).alias("run"), F.current_timestamp().alias("written_at"))
+    version.write.parquet(f"{out}/table_versions/{name}/{run}")
+    return spark.read.schema(df.schema).parquet(f"{out}/tables/{name}/{run}")
+
+
+def current_table(spark: SparkSession, name: str) -> DataFrame:
+    """The last complete version of a table that :func:`write_table` wrote."""
+    out = output_dir(spark)
+    run = spark.read.parquet(f"{out}/table_versions/{name}/*").agg(F.max_by("run", "written_at")).first()[0]
+    return spark.read.parquet(f"{out}/tables/{name}/{run}")

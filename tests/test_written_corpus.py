@@ -10,8 +10,10 @@ import tempfile
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from talkframe.plans import analysis, build, ingest, layers
+from talkframe.plans import analysis, build, ingest, layers, review
+from talkframe.session import current_table
 
 XML = """<ANNOTATION_DOCUMENT><TIME_ORDER><TIME_SLOT TIME_SLOT_ID="a" TIME_VALUE="0"/>
 <TIME_SLOT TIME_SLOT_ID="b" TIME_VALUE="2000"/></TIME_ORDER><TIER TIER_ID="{speaker}"><ANNOTATION>
@@ -24,6 +26,7 @@ DAY = datetime(2030, 1, 1)
 
 def transcripts(spark, text):
     rows = [(f, f"{f}_1.xml", DAY, XML.format(speaker="P1", text=text)) for f in ("007", "healthy")]
+    rows.append(("broken", "broken_1.xml", DAY, "<ANNOTATION_DOCUMENT>"))
     return spark.createDataFrame(rows, "folder string, file_name string, landed_at timestamp, xml string")
 
 
@@ -36,7 +39,7 @@ def collection(spark):
     for name in names:
         with open(os.path.join(audio, name), "wb") as fh:
             fh.write(name.encode())
-    sheets = [("007", "s.csv", DAY, SHEET), ("healthy", "s.csv", DAY, "person_id,Gender\nP1,f\n")]
+    sheets = [("007", "s.csv", DAY, SHEET), ("healthy", "s.csv", DAY, "person_id,Gender\np-1,f\n"), ("broken", "s.csv", DAY, "x\n1\n")]
     requests = [(1, "007", DAY, True, False, None), (2, "healthy", DAY, False, False, None)]
     tables = {
         "transcripts": transcripts(spark, "one two two"),
@@ -47,12 +50,13 @@ def collection(spark):
             [(f"file:{audio}/{n}", "007", n, len(n), DAY) for n in names],
             "path string, folder string, file_name string, length long, modified_at timestamp",
         ),
-        "corpus_meta": spark.createDataFrame([(f, META) for f in ("007", "healthy")], "folder string, meta_json string"),
+        "corpus_meta": spark.createDataFrame([("007", META), ("healthy", META), ("broken", "[]")], "folder string, meta_json string"),
         "build_requests": spark.createDataFrame(
             requests,
             "request_id long, folder string, requested_at timestamp, copy_audio boolean, clean_csv boolean, file_limit int",
         ),
     }
+    tables["audio_durations"] = tables["audio_files"].select("path", F.lit(1500).cast("long").alias("duration_ms"))
     for name, table in tables.items():
         table.write.parquet(f"{path}/{name}.parquet")
     return path
@@ -70,7 +74,7 @@ def test_written_files(spark, collection):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     c = build.Collection.shared(spark, collection)
     status = build.write_build(c, f"file://{out}", run_id="r1").collect()
-    assert {(r.folder, r.status, r.n_words, r.n_speakers) for r in status} == {("007", "built", 3, 2), ("healthy", "built", 3, 1)}
+    assert {(r.folder, r.status, r.n_words, r.n_speakers) for r in status} == {("007", "built", 3, 2), ("healthy", "built", 3, 2)}
 
     (recording,) = read_csv(f"{out}/runs/r1/recording_csv/folder=007/*.csv")
     assert list(recording) == ["recording_id", "name", "media", "char_range", "frame_range"]
@@ -104,7 +108,7 @@ def test_odd_sheet_header_and_quotes(spark, collection):
         assert speaker == {("id.1" if k == "id" else k): v for k, v in expected[r.speaker_id].items()}
     assert {(r.folder, r.gender) for r in analysis.demographic_word_counts(spark, collection).collect()} == {
         ("007", "f"),
-        ("healthy", "f"),
+        ("healthy", ""),
     }
 
 
@@ -121,8 +125,46 @@ def test_context_and_neighbours(spark, collection):
     assert {(p.first, p.second, p.n) for p in pairs} == {("one", "two", 1), ("two", "two", 1)}
 
 
+def test_quarantine(spark, collection):
+    for query, table, reason in (
+        (ingest.validate_transcripts, "quarantined_transcripts", "malformed"),
+        (ingest.validate_speaker_sheets, "quarantined_sheets", "no_person_id"),
+        (ingest.meta_validation, "quarantined_metadata", "not_object"),
+    ):
+        assert query(spark, collection).count() == 3
+        assert [(r.folder, r.reason) for r in current_table(spark, table).collect()] == [("broken", reason)]
+
+
+def test_reviews(spark, collection):
+    def rows(query, folder="007"):
+        return {tuple(r)[1:] for r in query(spark, collection).where(F.col("folder") == folder).collect()}
+
+    assert rows(review.category_examples) == {("-", "two", 2, 1), ("-", "one", 1, 2)}
+    assert rows(review.form_keyness) == {("one", 1, 1, 0.0, False), ("two", 2, 2, 0.0, False)}
+    assert rows(review.sheet_attribute_values, "healthy") == {("Gender", "f", 1, 0), ("Gender", "", 1, 3)}
+    assert rows(review.speaker_match_suggestions, "healthy") == {("P1", "p-1", "p-1", 1)}
+    assert rows(review.audio_length_check) == {("007_1", "007_1_A.wav", 1500, 2000, 1)}
+    assert rows(review.audio_length_check, "healthy") == {("healthy_1", "healthy_1_A.mp3", None, 2000, None)}
+    found = {name: n for name, n in rows(review.corpus_import_check, "healthy")}
+    assert len(found) == 7 and {name for name, n in found.items() if n} == {"missing_audio"}
+    (problem,) = current_table(spark, "import_problems").collect()
+    assert tuple(problem) == ("healthy", "missing_audio", '{"recording":"healthy_1"}')
+
+
+def test_keyness_of_uneven_folders(spark, collection, monkeypatch):
+    counts = {("a", "x"): 10, ("a", "other"): 90, ("b", "x"): 5, ("b", "rest"): 195}
+    rows = [(folder, form, "-") for (folder, form), n in counts.items() for _ in range(n)]
+    words = spark.createDataFrame(rows, "folder string, form string, category string")
+    monkeypatch.setitem(review.Collection.shared(spark, collection).__dict__, "words", words)
+    found = {(r.folder, r.form): tuple(r)[2:] for r in review.form_keyness(spark, collection).collect()}
+    assert found["a", "x"] == (10, 5, 6.9315, True)
+    assert found["b", "x"] == (5, 10, 6.9315, False)
+
+
 def test_replaced_input_changes_the_result(spark, collection):
     path = f"{collection}/transcripts.parquet"
     assert analysis.form_frequency(spark, collection).where("form = 'new'").count() == 0
     transcripts(spark, "new words").write.mode("overwrite").parquet(path)
     assert analysis.form_frequency(spark, collection).where("form = 'new'").count() == 2
+    ingest.latest_transcripts(spark, collection)
+    assert current_table(spark, "current_transcripts").where("contains(xml, 'new words')").count() == 2
