@@ -28,10 +28,12 @@ WIDTH = 5
 PERCENT = 75
 #: At a similarity of 0.75 a pair shares no band with a probability of 2 in 100,000.
 BANDS, ROWS = 40, 5
-#: Of a pair at 0.75, more than 73 of the 200 places differ in 6 of 100,000 cases.
-MOST_DIFFERENT = 73
+#: Places of a sketch.  The bands take the first of them; all of them are compared before texts are.
+PLACES = 512
 #: Bits that are kept of each place to compare sketches, and the 64-bit numbers that hold one bit of all.
-BITS, NUMBERS = 8, -(-BANDS * ROWS // 64)
+BITS, NUMBERS = 4, PLACES // 64
+#: Of a pair at 0.75, more than MOST_DIFFERENT of the places differ in these bits in 5 of 100,000 cases.
+MOST_DIFFERENT = 158
 #: Ids that may be broadcast to pick rows of a table: 8 bytes each.
 MOST_BROADCAST = 4_000_000
 
@@ -54,21 +56,27 @@ def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
 
 def sketches(sets: list[np.ndarray], places: int) -> np.ndarray:
     """One row of ``places`` values for each set; sets must not be empty."""
+    empty = np.iinfo(np.uint64).max
     shingle = np.concatenate(sets)
     owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
-    least = np.full(len(sets) * places, np.iinfo(np.uint64).max, np.uint64)
+    least = np.full((len(sets), places), empty, np.uint64)
+    is_open, open_sets = np.ones(len(sets), bool), np.arange(len(sets))
     for turn in range(2 * places):
         hashed = words.mixed(shingle, turn)
         # After as many rounds as places, round places + k puts every shingle into place k.
-        place = hashed % np.uint64(places) if turn < places else np.uint64(turn - places)
-        value = (np.uint64(turn) << np.uint64(48)) | (hashed >> np.uint64(16))
-        np.minimum.at(least, owner * places + place.astype(np.int64), value)
-        open_sets = (least.reshape(-1, places) == np.iinfo(np.uint64).max).any(axis=1)
-        if not open_sets.any():
+        place = hashed % np.uint64(places) if turn < places else np.full(len(hashed), turn - places)
+        at = owner * places + place.astype(np.int64)
+        free = least.ravel()[at] == empty  # later rounds have greater values
+        value = (np.uint64(turn) << np.uint64(48)) | (hashed[free] >> np.uint64(16))
+        np.minimum.at(least.ravel(), at[free], value)
+        filled = (least[open_sets] != empty).all(axis=1)
+        if filled.any():
+            is_open[open_sets[filled]] = False
+            open_sets = open_sets[~filled]
+            shingle, owner = shingle[is_open[owner]], owner[is_open[owner]]
+        if not len(open_sets):
             break
-        kept = open_sets[owner]
-        shingle, owner = shingle[kept], owner[kept]
-    return least.reshape(-1, places)
+    return least
 
 
 def sketch_documents(documents: DataFrame) -> DataFrame:
@@ -83,12 +91,12 @@ def sketch_documents(documents: DataFrame) -> DataFrame:
                 bands: list[np.ndarray] = [np.zeros(0, np.int64)] * len(sets)
                 marks = list(bands)
                 if filled:
-                    places = sketches([sets[k] for k in filled], BANDS * ROWS)
-                    bits = np.zeros((len(filled), BITS, NUMBERS * 64), np.uint8)
+                    places = sketches([sets[k] for k in filled], PLACES)
+                    bits = np.zeros((len(filled), BITS, PLACES), np.uint8)
                     for k in range(BITS):
-                        bits[:, k, : places.shape[1]] = (places >> np.uint64(k)) & np.uint64(1)
+                        bits[:, k] = (places >> np.uint64(k)) & np.uint64(1)
                     bits = np.packbits(bits.reshape(len(filled), -1), axis=1)
-                    found = places.reshape(-1, BANDS, ROWS)
+                    found = places[:, : BANDS * ROWS].reshape(-1, BANDS, ROWS)
                     key = np.zeros(found.shape[:2], np.uint64) + np.arange(BANDS, dtype=np.uint64)
                     for k in range(ROWS):
                         key = words.mixed(key ^ found[:, :, k], k)
@@ -172,21 +180,24 @@ def linked_classes(classes: DataFrame, documents: DataFrame) -> DataFrame:
     members = materialize(classes.select(F.explode("bands").alias("band"), F.col("first").alias("id")))
     repeated = members.groupBy("band").count().where("count > 1").select("band")
     members = materialize(members.join(repeated, "band"))
-    known = classes.select(F.col("first").alias("id"), F.col("n_shingles").alias("n"), "marks")
+    known = classes.select(F.col("first").alias("id"), F.col("n_shingles").alias("n"), "marks", "bands")
     spark = classes.sparkSession
     links = tried = spark.createDataFrame([], "a long, b long")
     groups = spark.createDataFrame([], "node long, component long")
     for every_pair in (False, True):
         placed = known.join(groups, F.col("id") == F.col("node"), "left")
-        placed = placed.select("id", F.struct("id", "n", "marks", F.coalesce("component", "id").alias("component")).alias("one"))
+        group = F.coalesce("component", "id").alias("component")
+        placed = placed.select("id", F.struct("id", "n", "marks", "bands", group).alias("one"))
         now = members.join(placed, "id").select("band", "one")
         mixed = now.groupBy("band").agg(F.min("one.component").alias("low"), F.max("one.component").alias("high"))
         apart = materialize(now.join(mixed.where("low < high").select("band"), "band"))
         if every_pair:
-            other, ordered = apart.withColumnRenamed("one", "two"), F.col("one.id") < F.col("two.id")
+            other = apart.withColumnRenamed("one", "two")
+            ordered = F.col("one.id") < F.col("two.id")
+            once = F.array_intersect("one.bands", "two.bands")[0] == F.col("band")  # in the first band they share
         else:
-            other, ordered = apart.groupBy("band").agg(F.min_by("one", "one.id").alias("two")), F.lit(True)
-        candidates = _pairs(apart.join(other, "band").where(ordered & _may_link("one", "two")))
+            other, ordered, once = apart.groupBy("band").agg(F.min_by("one", "one.id").alias("two")), F.lit(True), F.lit(True)
+        candidates = _pairs(apart.join(other, "band").where(ordered & _may_link("one", "two") & once))
         candidates = materialize(candidates.join(tried, ["a", "b"], "left_anti"))
         found = materialize(confirmed(candidates, documents))
         if not found.isEmpty():
