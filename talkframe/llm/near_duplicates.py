@@ -150,7 +150,8 @@ def _picked(rows: DataFrame, ids: DataFrame) -> DataFrame:
 
 def confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
-    ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    first, second = (pairs.select(F.col(side).alias("doc_id")).distinct() for side in "ab")
+    ids = materialize(first.union(second).distinct())
     sets = materialize(full_sets(_picked(documents, ids)).dropDuplicates(["doc_id"]))
     first, second = sets.toDF("a", "set_a"), sets.toDF("b", "set_b")
     return pairs.join(first, "a").join(second, "b").where(_similar(F.col("set_a"), F.col("set_b"))).select("a", "b")
