@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from talkframe.llm import pieces, words
 
-#: 1: the word counts, 0: it is ignored.
-MASKS = ("11011001011", "11101010011", "10111100101")
+#: 1: the word counts, 0: it is ignored.  Wherever the words that may differ lie in a passage of 11
+#: to 13 words, one of the masks avoids them all.
+MASKS = ("11000100101", "1010000111", "100010111", "1111001")
 #: A passage counts if of so many words in a row (or of the whole item, if shorter) this share agrees.
 LENGTH, SHARE = 13, 0.75
 #: Benchmark words that a task holds at once; larger benchmarks are searched in blocks.

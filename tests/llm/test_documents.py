@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -142,6 +144,22 @@ def test_benchmark_passages(spark):
     assert {r.doc_id for r in decontamination.decontaminated(documents, benchmark).collect()} == {0, 4, 5}
 
 
+@pytest.mark.parametrize(("item_words", "shared"), [(11, 11), (12, 12), (13, 13), (40, 13)])
+def test_benchmark_passages_with_words_replaced_anywhere(item_words, shared):
+    item = np.arange(1, item_words + 1, dtype=np.uint64)
+    index = decontamination.Index([7], [item])
+    first = (item_words - shared) // 2
+    patterns = [p for n in range(5) for p in itertools.combinations(range(shared), n)]
+    texts = []
+    for replaced in patterns:
+        text = np.arange(1000, 1020 + shared, dtype=np.uint64)
+        text[10 : 10 + shared] = item[first : first + shared]
+        text[[10 + k for k in replaced]] = 999
+        texts.append(text)
+    found = [bool(x) for x in index.overlaps(texts)]
+    assert found == [shared - len(p) >= 0.75 * shared for p in patterns]
+
+
 def test_fingerprints(spark):
     pick = random.Random(6)
     a, b = prose(pick, "en", 900), prose(pick, "en", 300)
