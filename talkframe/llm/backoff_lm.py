@@ -1,6 +1,6 @@
 """Stupid-backoff language model scores of documents, from n-gram counts of the whole corpus.
 
-The count tables are partitioned by the hash of the n-gram.  Documents are grouped into blocks of
+The count tables are partitioned by ranges of the n-grams' hashes.  Documents are grouped into blocks of
 bounded size.  A block asks each partition for the counts of its own distinct n-grams, so that a very
 frequent n-gram is asked for once per block and no partition is larger than the others.  The answers
 are joined to the n-grams of each document and summed.
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from talkframe.llm import words
 from talkframe.llm.near_duplicates import word_letters
 
+#: Words in the longest n-grams.
+ORDER = 3
 #: Weight of the shorter history where the longer one never occurred.
 BACKOFF = 0.4
 BLOCK_BYTES = 16 << 20
@@ -29,24 +31,37 @@ def _documents(texts: list[str | None]) -> list[np.ndarray]:
     return [x for group in words.word_hashes(texts, *word_letters()) for x in group]
 
 
-def _pairs(found: np.ndarray) -> np.ndarray:
-    return words.mixed(words.mixed(found[:-1], 1) ^ found[1:], 2)
+def _grams(found: np.ndarray) -> list[np.ndarray]:
+    """The hashes of a document's n-grams, from single words to ``ORDER`` words."""
+    out = [found]
+    for n in range(1, ORDER):
+        out.append(words.mixed(words.mixed(out[-1][:-1], 1) ^ found[n:], 2))
+    return out
 
 
-def _by_partition(documents: list[np.ndarray], parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct n-grams of some documents, their counts, and the first index of each partition."""
+def _counted(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of some documents in order, and their counts."""
     total = np.full(sum(map(len, documents)), ALL_WORDS)
-    grams, n = np.unique(np.concatenate([total, *documents, *map(_pairs, documents)]), return_counts=True)
-    part = (grams % np.uint64(parts)).astype(np.int64)
-    order = np.argsort(part, kind="stable")
-    return grams[order], n[order], np.searchsorted(part[order], np.arange(parts + 1))
+    return np.unique(np.concatenate([total, *(g for x in documents for g in _grams(x))]), return_counts=True)
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers in few bytes: their first bytes together, then their second bytes, and so on, compressed."""
+    planes = numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    n = int.from_bytes(packed[:8], "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], 8 * n, "zstd"), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(planes.T).view(np.uint64).reshape(n)
 
 
 def scores(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """(doc_id, n_words, log_score, mean_log_score) of every row of ``documents`` (doc_id, text).
 
-    Each word is scored after the word before it, and by itself where that pair occurs in no other
-    document.  A word that occurs nowhere else counts as half an occurrence.  Texts that are null
+    Each word is scored after the two words before it, after one where those three words occur in no
+    other document, and by itself where that pair doesn't either.  A word that occurs nowhere else counts as half an occurrence.  Texts that are null
     or have no words have no score.  Copies of a document count as other documents."""
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = int(size // block_bytes) + 1
@@ -54,20 +69,21 @@ def scores(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int"))
 
     def ask(rows: pa.Table) -> pa.Table:
-        grams, n, heads = _by_partition(_documents(rows.column("text").to_pylist()), parts)
-        spans = [slice(a, b) for a, b in zip(heads[:-1], heads[1:], strict=True)]
+        grams, n = _counted(_documents(rows.column("text").to_pylist()))
+        heads = np.searchsorted(grams, np.array([(k << 64) // parts for k in range(parts)], np.uint64))
+        spans = [slice(a, b) for a, b in zip(heads, [*heads[1:], len(grams)], strict=True)]
         return pa.table(
             {
                 "block": pa.array([rows.column("block")[0].as_py()] * parts, pa.int32()),
                 "part": pa.array(range(parts), pa.int32()),
-                "grams": pa.array([grams[s].tobytes() for s in spans], pa.binary()),
-                "counts": pa.array([n[s].astype(np.uint32).tobytes() for s in spans], pa.binary()),
+                "grams": pa.array([_packed(np.diff(grams[s], prepend=np.uint64(0))) for s in spans], pa.binary()),
+                "counts": pa.array([_packed(n[s]) for s in spans], pa.binary()),
             }
         )
 
     def count(rows: pa.Table) -> pa.Table:
-        asked = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("grams")]
-        n = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in rows.column("counts")])
+        asked = [np.cumsum(_unpacked(x.as_py()), dtype=np.uint64) for x in rows.column("grams")]
+        n = np.concatenate([_unpacked(x.as_py()) for x in rows.column("counts")])
         _, which = np.unique(np.concatenate(asked), return_inverse=True)
         totals = np.bincount(which, n).astype(np.int64)[which]
         answers = np.split(totals, np.cumsum([len(x) for x in asked])[:-1])
@@ -75,17 +91,15 @@ def scores(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
             {
                 "block": rows.column("block"),
                 "part": rows.column("part"),
-                "totals": pa.array([x.tobytes() for x in answers], pa.binary()),
+                "totals": pa.array([_packed(x) for x in answers], pa.binary()),
             }
         )
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
         found = _documents(rows.column("text").to_pylist())
-        grams, _, _ = _by_partition(found, parts)
+        grams, _ = _counted(found)
         answers = answers.sort_by("part")
-        totals = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in answers.column("totals")])
-        order = np.argsort(grams)
-        grams, totals = grams[order], totals[order]
+        totals = np.concatenate([_unpacked(x.as_py()) for x in answers.column("totals")]).astype(np.int64)
         everywhere = int(totals[0]) if len(grams) and grams[0] == ALL_WORDS else 0
 
         def elsewhere(x: np.ndarray) -> np.ndarray:
@@ -97,11 +111,13 @@ def scores(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
             if not len(x):
                 sums.append(None)
                 continue
-            single, pair = elsewhere(x), elsewhere(_pairs(x))
-            alone = np.maximum(single, 0.5) / max(everywhere - len(x), 1)
-            value = np.log(np.append(1.0, np.full(len(x) - 1, BACKOFF)) * alone)
-            seen = np.flatnonzero(pair > 0)
-            value[seen + 1] = np.log(pair[seen] / single[seen])
+            history = elsewhere(x)
+            value = np.log(np.maximum(history, 0.5) / max(everywhere - len(x), 1))
+            for n, grams_of_n in enumerate(_grams(x)[1:], 1):
+                count = elsewhere(grams_of_n)
+                seen = count > 0
+                value[n:] = np.where(seen, np.log(np.maximum(count, 1) / np.maximum(history[:-1], 1)), value[n:] + np.log(BACKOFF))
+                history = count
             sums.append(float(value.sum()))
         return pa.table(
             {

@@ -178,16 +178,15 @@ def test_fingerprints(spark):
 
 def test_backoff_scores_match_counting(documents, corpus):
     words = [re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), t or "")) for _, t, _ in corpus]
-    single, pair = Counter(w for x in words for w in x), Counter(p for x in words for p in zip(x, x[1:], strict=False))
-    expected = []
+    grams = lambda x: Counter(tuple(x[k : k + n]) for n in (1, 2, 3) for k in range(len(x) - n + 1))
+    every, n_words, expected = sum(map(grams, words), Counter()), sum(map(len, words)), []
     for (key, _, _), x in zip(corpus, words, strict=True):
-        own, pairs, total = Counter(x), Counter(zip(x, x[1:], strict=False)), 0.0
-        for k, w in enumerate(x):
-            p = (x[k - 1], w)
-            if k and pair[p] > pairs[p]:
-                total += math.log((pair[p] - pairs[p]) / (single[p[0]] - own[p[0]]))
-            else:
-                total += math.log((0.4 if k else 1) * max(single[w] - own[w], 0.5) / (single.total() - len(x)))
+        others, total = every - grams(x), 0.0
+        for k in range(len(x)):
+            tried = [tuple(x[a : k + 1]) for a in range(max(0, k - 2), k + 1)]
+            steps = next((s for s, g in enumerate(tried) if others[g]), len(tried) - 1)
+            g = tried[steps]
+            total += math.log(0.4**steps * (others[g] or 0.5) / (others[g[:-1]] if g[:-1] else n_words - len(x)))
         expected.append((key or -1, len(x), pytest.approx(total) if x else None))
     found = [(r.doc_id or -1, r.n_words, r.log_score) for r in backoff_lm.scores(documents, 20_000).collect()]
     order = lambda r: (r[0], r[1])
