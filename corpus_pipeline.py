@@ -14,7 +14,7 @@ from talkframe.session import materialize
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are in no language."""
+    """Drop texts without letters, for which no language can be told."""
     return language.with_known_language(docs)
 
 

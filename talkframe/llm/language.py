@@ -141,9 +141,10 @@ def language(text: Column, model: Model | None) -> Column:
 
 
 def with_known_language(documents: DataFrame) -> DataFrame:
-    """The documents whose text is in some language, all columns kept.
+    """The documents for whose text a language can be told, all columns kept.
 
-    Texts that are null or have no letter go.  The model learns from the labels of ``documents``;
+    Only texts that are null or have no letter go.  Scores don't decide: those of encoded data and
+    random letters lie among those of real texts, so a limit would drop real texts too.  The model learns from the labels of ``documents``;
     without any label nothing is known about languages, and every text with a letter stays."""
     model = train(documents.select("text", "lang")) or Model(["any"], np.zeros((GRAMS, 1), np.float32))
     return documents.where(language(F.col("text"), model)["lang"] != UNKNOWN)
