@@ -11,19 +11,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from talkframe.llm import pieces
 
 LENGTHS = (1, 2, 3)
 GRAMS = 1 << 15
-#: The model is fitted on about so many labelled texts of each language, and on so many in all.
+#: The model is fitted on at most so many labelled texts of each language, and on so many in all, but
+#: on one text of each language at least.
 PER_LANGUAGE, MOST_TEXTS = 400, 8000
 #: Landmarks of each language, and in all.
 LANDMARKS, MOST_LANDMARKS = 60, 600
-#: The most frequent labels are learned; rarer ones count as unlabelled.
-MOST_LANGUAGES = 200
 PENALTY = 1e-3
 UNKNOWN = "und"
 
@@ -94,23 +93,29 @@ def fit(packed: np.ndarray, labels: list[str]) -> Model:
 
 
 def train(labelled: DataFrame) -> Model | None:
-    """Fit on a bounded sample of ``labelled`` (text, lang); None if no text has a label and letters."""
+    """Fit on a bounded sample of ``labelled`` (text, lang); None if no text has a label and letters.
+
+    Copies of a text count once in each language."""
     runs = pieces.class_runs()
-    labelled = labelled.where("text is not null and lang is not null")
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
-    if not counts:
+    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    labelled = labelled.withColumn("key", F.xxhash64("text"))
+    keys = labelled.select("lang", "key").distinct()
+    n_languages = labelled.select("lang").distinct().count()
+    if not n_languages:
         return None
-    each = min(PER_LANGUAGE, MOST_TEXTS // len(counts))
     # A hash of the text picks the sample: the same one on every run, however the rows are stored.
-    share = F.coalesce(*[F.when(F.col("lang") == r["lang"], each / r["count"]) for r in counts], F.lit(0.0))
-    sample = labelled.where((F.xxhash64("text") / 2.0**64 + 0.5) < share)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    each = max(1, min(PER_LANGUAGE, MOST_TEXTS // n_languages))
+    picked = keys.withColumn("place", place).where(F.col("place") <= each).drop("place")
+    # The picked keys are few, whatever the number of texts.
+    sample = labelled.join(F.broadcast(picked), ["lang", "key"]).groupBy("lang", "key").agg(F.first("text").alias("text"))
 
     def pack(texts: pa.Array) -> pa.Array:
         grams = presence(texts.to_pylist(), pieces.class_table(runs))
         return pa.array([np.packbits(x > 0).tobytes() for x in grams], pa.binary())
 
-    rows = sample.select("lang", F.arrow_udf(pack, "binary")("text").alias("grams")).collect()
-    rows = [r for r in rows if any(r["grams"])]
+    rows = sample.select("lang", "key", F.arrow_udf(pack, "binary")("text").alias("grams")).collect()
+    rows = sorted((r for r in rows if any(r["grams"])), key=lambda r: (r["lang"], r["key"]))
     if not rows:
         return None
     return fit(np.stack([np.frombuffer(r["grams"], np.uint8) for r in rows]), [r["lang"] for r in rows])

@@ -92,6 +92,15 @@ def test_language_of_unseen_texts(documents, spark):
     assert language.train(documents.select("text", F.lit(None).cast("string").alias("lang"))) is None
 
 
+def test_every_language_is_learned_from_distinct_texts(spark, monkeypatch):
+    pick, fitted = random.Random(3), []
+    monkeypatch.setattr(language, "fit", lambda packed, labels: fitted.append(Counter(labels)))
+    rows = [("copies", "the same text")] * 3000 + [("copies", prose(pick, "de", 20)) for _ in range(20)]
+    rows += [("many", f"{prose(pick, 'en', 8)} {k}") for k in range(900)] + [(f"rare {k}", "ein text") for k in range(210)]
+    language.train(spark.createDataFrame(rows, "lang string, text string"))
+    assert fitted == [Counter({"copies": 21, "many": 8000 // 212} | {f"rare {k}": 1 for k in range(210)})]
+
+
 def test_near_duplicates_match_all_pairs(documents, corpus):
     sets = {}
     for key, text, _ in corpus:
