@@ -7,6 +7,8 @@ compared word by word.
 
 from __future__ import annotations
 
+import itertools
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +23,8 @@ from talkframe.llm import pieces, words
 MASKS = ("11000100101", "1010000111", "100010111", "1111001")
 #: A passage counts if of so many words in a row (or of the whole item, if shorter) this share agrees.
 LENGTH, SHARE = 13, 0.75
+#: Passages with fewer words that agree are reported, but are too common to drop a document for.
+LEAST_EQUAL = 5
 #: Benchmark words that a task holds at once; larger benchmarks are searched in blocks.
 BLOCK_WORDS = 2_000_000
 OVERLAPS = "array<struct<item_id:long,first_word:int,n_words:int,n_equal:int>>"
@@ -35,10 +39,17 @@ def _letters(runs: list[tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.isin(pieces.class_table(runs), (pieces.LETTER, pieces.NUMBER)), fold
 
 
-def _shapes(sizes: set[int]) -> list[list[int]]:
-    """Offsets of the words that count.  Items shorter than a mask are looked up as they are."""
-    masks = [[k for k, c in enumerate(m) if c == "1"] for m in MASKS]
-    return masks + [list(range(n)) for n in sorted(sizes) if 0 < n < len(MASKS[0])]
+def _shapes(sizes: set[int]) -> list[tuple[list[int], int | None]]:
+    """Offsets of the words that count, and for short items the size of the items they are made for.
+
+    The words of a short item are dealt into two groups more than words may differ, and each shape
+    leaves out as many groups as words may differ.  So one shape avoids all words that do."""
+    shapes: list[tuple[list[int], int | None]] = [([k for k, c in enumerate(m) if c == "1"], None) for m in MASKS]
+    for n in sorted(x for x in sizes if 0 < x < max(map(len, MASKS))):
+        differ = n - math.ceil(SHARE * n)
+        for out in itertools.combinations(range(differ + 2), differ):
+            shapes.append(([k for k in range(n) if k % (differ + 2) not in out], n))
+    return shapes
 
 
 def _seeds(flat: np.ndarray, left: np.ndarray, shape: list[int], number: int) -> tuple[np.ndarray, np.ndarray]:
@@ -68,10 +79,10 @@ class Index:
         sizes = np.repeat(np.diff(self.heads), np.diff(self.heads))
         hashes, places = [], []
         self.shapes = _shapes({len(x) for x in self.texts})
-        for number, shape in enumerate(self.shapes):
+        for number, (shape, size) in enumerate(self.shapes):
             at, found = _seeds(self.flat, left, shape, number)
-            if number >= len(MASKS):  # whole short items only
-                whole = sizes[at] == len(shape)
+            if size:  # whole short items only
+                whole = (sizes[at] == size) & (left[at] == size)
                 at, found = at[whole], found[whole]
             hashes.append(found)
             places.append(at)
@@ -86,7 +97,7 @@ class Index:
         flat, left = np.concatenate([*texts, np.zeros(0, np.uint64)]), _left(texts)
         heads = np.cumsum([0, *map(len, texts)])
         pairs = []
-        for number, shape in enumerate(self.shapes):
+        for number, (shape, _) in enumerate(self.shapes):
             at, found = _seeds(flat, left, shape, number)
             kept = self.marked[found & np.uint64((1 << 22) - 1)]
             at, found = at[kept], found[kept]
@@ -156,8 +167,8 @@ def overlaps(text: Column, benchmark: DataFrame) -> Column:
 
 
 def decontaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without any benchmark passage, all columns kept."""
-    return documents.where(F.size(overlaps(F.col("text"), benchmark)) == 0)
+    """The documents without any benchmark passage of at least five words that agree, all columns kept."""
+    return documents.where(~F.exists(overlaps(F.col("text"), benchmark), lambda x: x["n_equal"] >= LEAST_EQUAL))
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

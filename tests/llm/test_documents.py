@@ -153,12 +153,12 @@ def test_benchmark_passages(spark):
     assert {r.doc_id for r in decontamination.decontaminated(documents, benchmark).collect()} == {0, 4, 5}
 
 
-@pytest.mark.parametrize(("item_words", "shared"), [(11, 11), (12, 12), (13, 13), (40, 13)])
+@pytest.mark.parametrize(("item_words", "shared"), [*((n, n) for n in range(1, 14)), (40, 13)])
 def test_benchmark_passages_with_words_replaced_anywhere(item_words, shared):
     item = np.arange(1, item_words + 1, dtype=np.uint64)
     index = decontamination.Index([7], [item])
     first = (item_words - shared) // 2
-    patterns = [p for n in range(5) for p in itertools.combinations(range(shared), n)]
+    patterns = [p for n in range(min(5, shared + 1)) for p in itertools.combinations(range(shared), n)]
     texts = []
     for replaced in patterns:
         text = np.arange(1000, 1020 + shared, dtype=np.uint64)
@@ -169,6 +169,15 @@ def test_benchmark_passages_with_words_replaced_anywhere(item_words, shared):
     assert found == [shared - len(p) >= 0.75 * shared for p in patterns]
 
 
+def test_short_answers_drop_no_documents(spark):
+    benchmark = spark.createDataFrame([(1, "yes"), (2, "the red house"), (3, "which river runs through it")], "item_id long, text string")
+    texts = ["Yes, it is the red house.", "Say which river runs through it now.", "Which river runs past it?"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = documents.select("doc_id", decontamination.overlaps(F.col("text"), benchmark).alias("found")).collect()
+    assert {r.doc_id: sorted(x.item_id for x in r.found) for r in found} == {0: [1, 2], 1: [3], 2: [3]}
+    assert {r.doc_id for r in decontamination.decontaminated(documents, benchmark).collect()} == {0, 2}
+
+
 def test_fingerprints(spark):
     pick = random.Random(6)
     a, b = prose(pick, "en", 900), prose(pick, "en", 300)
