@@ -7,7 +7,7 @@ its middle.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 SPAN = "array<struct<kind:string,start:int,end:int,score:double>>"
 #: Spans with a lower score are dropped.
 THRESHOLD = 0.5
-#: Nearby words are looked for in so many characters before a span.
+#: Nearby words are looked for in so many characters before a span, and in so many after it.
 NEARBY = 60
 _BLOCK = 256
 
@@ -29,16 +29,19 @@ class Kind:
     score: float
     nearby: str  # a regular expression for words that raise the score
     bonus: float
+    entry: str = ""  # where the pattern takes a whole list, the pattern of each entry
 
 
 LOCAL = "A-Za-z0-9._%+-"
+SSN = r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])"
 KINDS = (
     Kind("email", rf"(?:(?<![{LOCAL}])|\G)[{LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", 0.9, "mail|contact", 0.1),
     Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", 0.7, r"\b(ip|host|server|address)\b", 0.2),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", 0.8, "card|visa|master|amex|credit|pay", 0.2),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", 0.7, "phone|call|mobile|tel|fax|contact", 0.2),
     Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", 0.8, "iban|account|bank|konto", 0.2),
-    Kind("ssn", r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])", 0.3, r"\bssn\b|social security", 0.5),
+    # The words around a list of numbers, with no letters between them, hold for all of its entries.
+    Kind("ssn", rf"{SSN}(?:[^A-Za-z]{{1,{NEARBY}}}?{SSN})*+", 0.3, r"\bssn\b|social security", 0.5, SSN),
 )
 BASE = ("email", "ip", "card", "phone")
 
@@ -121,7 +124,8 @@ def spans_of(text: Column, kind: Kind) -> Column:
 
     def scored(s: Column) -> Column:
         begin = F.greatest(s["start"] - NEARBY, F.lit(0))
-        context = F.lower(F.substr(text, begin + 1, s["start"] - begin))
+        after = F.substr(text, s["start"] + F.length(s["found"]) + 1, F.lit(NEARBY))
+        context = F.lower(F.concat_ws(" ", F.substr(text, begin + 1, s["start"] - begin), after))
         score = F.lit(kind.score) + F.when(context.rlike(kind.nearby), kind.bonus).otherwise(0.0)
         return F.struct(
             F.lit(kind.name).alias("kind"),
@@ -134,7 +138,24 @@ def spans_of(text: Column, kind: Kind) -> Column:
         F.array(parts), lambda x: F.when(F.size(x["found"]) == 0, F.array().cast("array<struct<start:int,found:string>>")).otherwise(place(x))
     )[0]
     kept = F.filter(placed, lambda s: _holds(kind.name, s["found"]))
-    return F.filter(F.transform(kept, scored), lambda s: s["score"] >= THRESHOLD)
+    good = F.filter(F.transform(kept, scored), lambda s: s["score"] >= THRESHOLD)
+    if not kind.entry:
+        return good
+    entry = replace(kind, pattern=kind.entry, score=1.0, entry="")
+
+    def entries(whole: Column) -> Column:
+        inside = spans_of(F.substr(text, whole["start"] + 1, whole["end"] - whole["start"]), entry)
+        return F.transform(
+            inside,
+            lambda s: F.struct(
+                s["kind"].alias("kind"),
+                (whole["start"] + s["start"]).alias("start"),
+                (whole["start"] + s["end"]).alias("end"),
+                whole["score"].alias("score"),
+            ),
+        )
+
+    return F.flatten(F.transform(good, entries))
 
 
 def find_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:

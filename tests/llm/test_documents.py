@@ -79,6 +79,16 @@ def test_checksums_context_and_masking(spark):
     assert found[2] is None and found[3] == "clean"
 
 
+def test_words_after_a_number_and_above_a_list_count(spark):
+    # Made-up numbers, none of them of real people.
+    numbers = [f"{100 + k % 800}-45-{1000 + k % 9000}" for k in range(3000)]
+    listed = "SSN:\n" + "\n".join(f"{k}. {x}" for k, x in enumerate(numbers))
+    texts = ["123-45-6789 is my SSN", listed, "Order 123-45-6789 has left.", f"{numbers[0]}, {'far ' * 20} ssn"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    found = {r.n: [r.text[s.start : s.end] for s in r.personal_data if s.kind == "ssn"] for r in pii.find_personal_data(rows).collect()}
+    assert found == {0: ["123-45-6789"], 1: numbers, 2: [], 3: []}
+
+
 def test_language_of_unseen_texts(documents, spark):
     model = language.train(documents.select("text", "lang"))
     pick = random.Random(9)
