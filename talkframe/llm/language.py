@@ -111,8 +111,11 @@ def train(labelled: DataFrame) -> Model | None:
     sample = labelled.join(F.broadcast(picked), ["lang", "key"]).groupBy("lang", "key").agg(F.first("text").alias("text"))
 
     def pack(texts: pa.Array) -> pa.Array:
-        grams = presence(texts.to_pylist(), pieces.class_table(runs))
-        return pa.array([np.packbits(x > 0).tobytes() for x in grams], pa.binary())
+        kinds, packed = pieces.class_table(runs), []
+        for at in range(0, len(texts), 128):
+            grams = presence(texts.slice(at, 128).to_pylist(), kinds)
+            packed += [np.packbits(x > 0).tobytes() for x in grams]
+        return pa.array(packed, pa.binary())
 
     rows = sample.select("lang", "key", F.arrow_udf(pack, "binary")("text").alias("grams")).collect()
     rows = sorted((r for r in rows if any(r["grams"])), key=lambda r: (r["lang"], r["key"]))
@@ -131,9 +134,9 @@ def language(text: Column, model: Model | None) -> Column:
     def predict(texts: pa.Array) -> pa.Array:
         if not state:
             state["kinds"] = pieces.class_table(runs)
-        values, found, scores = texts.to_pylist(), [], []
-        for at in range(0, len(values), 128):
-            grams = presence(values[at : at + 128], state["kinds"])
+        found, scores = [], []
+        for at in range(0, len(texts), 128):
+            grams = presence(texts.slice(at, 128).to_pylist(), state["kinds"])
             known = grams.any(axis=1) & (model is not None)
             result = model.scores(grams) if model else np.zeros((len(grams), 1))
             best = result.argmax(axis=1)

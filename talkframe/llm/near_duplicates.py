@@ -79,11 +79,18 @@ def sketches(sets: list[np.ndarray], places: int) -> np.ndarray:
     return least
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of a few hundred, so that few texts are unpacked at a time."""
+    for batch in batches:
+        for at in range(0, len(batch), 256):
+            yield batch.slice(at, 256)
+
+
 def sketch_documents(documents: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, set_hash, bands, marks) of every document; no bands without shingles."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _small(batches):
             keys, at = batch.column("doc_id"), 0
             for group in words.word_hashes(batch.column("text").to_pylist(), *word_letters()):
                 sets = [words.shingles(x, WIDTH) for x in group]
@@ -115,31 +122,21 @@ def sketch_documents(documents: DataFrame) -> DataFrame:
 
 
 def full_sets(documents: DataFrame) -> DataFrame:
-    """(doc_id, shingles): the hashes as one binary value of 8 bytes each, in order."""
+    """(doc_id, shingles): the distinct hashes of each text."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, sets = batch.column("doc_id"), shingle_sets(batch.column("text").to_pylist())
-            for at in range(0, len(keys), 256):
-                part = keys.slice(at, 256)
-                found = pa.array([next(sets).tobytes() for _ in range(len(part))], pa.binary())
-                yield pa.RecordBatch.from_arrays([part, found], ["doc_id", "shingles"])
+        for batch in _small(batches):
+            sets = [x.view(np.int64) for x in shingle_sets(batch.column("text").to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), words.array_of(sets, "int64")], ["doc_id", "shingles"])
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        collect, "doc_id long, shingles binary"
+        collect, "doc_id long, shingles array<long>"
     )
 
 
-def _similar(a: Column, b: Column) -> Column:
-    def compare(left: pa.Array, right: pa.Array) -> pa.Array:
-        found = []
-        for x, y in zip(left, right, strict=True):
-            one, two = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-            shared = len(np.intersect1d(one, two, assume_unique=True))
-            found.append(100 * shared >= PERCENT * (len(one) + len(two) - shared))
-        return pa.array(found, pa.bool_())
-
-    return F.arrow_udf(compare, "boolean")(a, b)
+def _similar(a: str, b: str) -> Column:
+    shared = F.size(F.array_intersect(a, b))
+    return 100 * shared >= PERCENT * (F.size(a) + F.size(b) - shared)
 
 
 def _picked(rows: DataFrame, ids: DataFrame) -> DataFrame:
@@ -154,7 +151,7 @@ def confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     ids = materialize(first.union(second).distinct())
     sets = materialize(full_sets(_picked(documents, ids)).dropDuplicates(["doc_id"]))
     first, second = sets.toDF("a", "set_a"), sets.toDF("b", "set_b")
-    return pairs.join(first, "a").join(second, "b").where(_similar(F.col("set_a"), F.col("set_b"))).select("a", "b")
+    return pairs.join(first, "a").join(second, "b").where(_similar("set_a", "set_b")).select("a", "b")
 
 
 def _may_link(a: str, b: str) -> Column:

@@ -7,6 +7,7 @@ met, and whole batches of text are processed as arrays of code points.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -19,6 +20,8 @@ LETTER, NUMBER, SPACE, OTHER = 1, 2, 3, 0
 CODE_POINTS = 0x110000
 #: Texts are processed in slices of about this many code points, so that memory stays bounded.
 SLICE = 1 << 19
+#: Pieces of so many code points are rare.
+LONG = 32
 _FACTOR = 0x9E3779B97F4A7C15 | 1
 
 
@@ -172,7 +175,9 @@ def piece_starts(
 
 
 def piece_hashes(codes: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """64-bit hashes of codes[begin:end], from one running sum over the codes."""
+    """64-bit hashes of codes[begin:end], from one running sum over the codes.
+
+    Such sums repeat for some long pieces built alike, so long pieces are hashed one by one."""
     powers, inverse = _powers(len(codes) + 1)
     sums = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum((codes.astype(np.uint64) + np.uint64(0x51ED27)) * powers[: len(codes)], out=sums[1:])
@@ -180,6 +185,9 @@ def piece_hashes(codes: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.nd
     h ^= h >> np.uint64(31)
     h *= np.uint64(0xBF58476D1CE4E5B9)
     h ^= h >> np.uint64(29)
+    for k in np.flatnonzero(end - begin >= LONG):
+        digest = hashlib.blake2b(codes[begin[k] : end[k]].astype("<u4").tobytes(), digest_size=8).digest()
+        h[k] = int.from_bytes(digest, "little")
     return h | np.uint64(1)  # 0 marks a free slot
 
 

@@ -231,3 +231,10 @@ def test_shards_are_contiguous_and_balanced(documents, corpus):
         own = [r for r in found if r.shard == shard]
         assert sorted(r.slot for r in own) == list(range(len(own)))
         assert abs(sum(r.size for r in own) - sum(r.size for r in found) / 6) <= max(r.size for r in found)
+
+
+def test_long_words_built_alike_are_different(spark):
+    first, second = ("".join("ab"[k.bit_count() % 2 ^ turn] for k in range(2048)) for turn in (0, 1))
+    rows = [(1, first), (2, second), (3, f" {first.upper()}\n")]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {1: 1, 2: 2, 3: 1}

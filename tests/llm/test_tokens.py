@@ -19,11 +19,15 @@ PARTS = [
 ]
 
 
+# Two different words whose polynomial hashes are equal, whatever the factor.
+ALIKE = ["".join("ab"[k.bit_count() % 2 ^ turn] for k in range(2048)) for turn in (0, 1)]
+
+
 @pytest.fixture(scope="module")
 def texts():
     pick = random.Random(5)
     made = ["".join(pick.choice(PARTS) for _ in range(pick.randint(0, 14))) for _ in range(1500)]
-    return [*made, None, "", " ", "'", "thin" * 5000, *["the same text"] * 20]
+    return [*made, None, "", " ", "'", "thin" * 5000, *["the same text"] * 20, *ALIKE]
 
 
 @pytest.fixture(scope="module")
