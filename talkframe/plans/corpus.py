@@ -8,8 +8,8 @@ pays only for those.
 
 Data layout, and why it scales:
 
-* Current versions are chosen by an aggregate on (folder, file_name).
-  Parsing is narrow and the parsed table is checkpointed once.  Explodes and
+* Current versions are chosen by an aggregate on (folder, file_name) that
+  reads no XML; documents are fetched by file and row.  Parsing is narrow and the parsed table is checkpointed once.  Explodes and
   per-row rules run on it without a shuffle; the per-file window over
   sentences (character offsets) and the per-sentence window over words (word
   spans) each shuffle once, and the resulting sentence and word layers are
@@ -54,7 +54,13 @@ from talkframe.sources.tables import (
     TRANSCRIPTS,
     read_table,
 )
-from talkframe.sources.transcripts import current_transcripts, is_transcript_name, parse_transcripts
+from talkframe.sources.transcripts import (
+    is_transcript_name,
+    latest_rows,
+    parse_transcripts,
+    recording_name,
+    with_xml,
+)
 
 FILE_KEY = ["folder", "file_name"]
 _SHARED: dict[tuple, tuple[tuple, Collection]] = {}
@@ -139,7 +145,7 @@ class Collection:
             .where(is_transcript_name(F.col("file_name")))
             .distinct()
         )
-        return names.withColumn("recording", F.expr("substring(file_name, 1, length(file_name) - 4)"))
+        return names.withColumn("recording", recording_name(F.col("file_name")))
 
     @cached_property
     def positioned_names(self) -> DataFrame:
@@ -169,14 +175,25 @@ class Collection:
 
     # ----------------------------------------------------------------- parsing
     @cached_property
-    def parsed(self) -> DataFrame:
-        """Current '.xml' transcripts parsed and validated (materialised).
+    def current_rows(self) -> DataFrame:
+        """Where the current version of every '.xml' file is stored (materialised, without XML)."""
+        latest = latest_rows(self.transcripts).where(is_transcript_name(F.col("file_name"))).drop("versions")
+        return materialize(latest.withColumn("recording", recording_name(F.col("file_name"))))
 
-        A build of some folders parses only the files that it selects."""
-        landed = self.transcripts
-        if self.folders is not None:
-            landed = landed.join(self.selection.select(*FILE_KEY), FILE_KEY, "left_semi")
-        return materialize(parse_transcripts(current_transcripts(landed)))
+    def _parsed(self, kept: str) -> DataFrame:
+        built = self.selection.join(self.requests.select("folder"), "folder", "left_semi")
+        picked = self.current_rows.join(built.select(*FILE_KEY), FILE_KEY, kept)
+        return materialize(parse_transcripts(with_xml(picked, self.transcripts)))
+
+    @cached_property
+    def selected_parsed(self) -> DataFrame:
+        """The files that builds cover, parsed and validated (materialised)."""
+        return self._parsed("left_semi")
+
+    @cached_property
+    def parsed(self) -> DataFrame:
+        """All current '.xml' transcripts parsed and validated; builds don't need the further ones."""
+        return self.selected_parsed.unionByName(self._parsed("left_anti"))
 
     @cached_property
     def file_status(self) -> DataFrame:
@@ -244,7 +261,7 @@ class Collection:
     @cached_property
     def folder_status(self) -> DataFrame:
         """Per requested folder: status 'built' or 'failed' and the first reason."""
-        sel = self.selection.join(self.file_status.select(*FILE_KEY, "status"), FILE_KEY, "left")
+        sel = self.selection.join(self.selected_parsed.select(*FILE_KEY, "status"), FILE_KEY, "left")
         files = sel.groupBy("folder").agg(
             F.count_if(F.col("status") != "valid").alias("n_invalid_files")
         )
@@ -280,7 +297,7 @@ class Collection:
 
     @cached_property
     def scoped_parsed(self) -> DataFrame:
-        return self.parsed.join(self.scope.select(*FILE_KEY), FILE_KEY, "left_semi")
+        return self.selected_parsed.join(self.scope.select(*FILE_KEY), FILE_KEY, "left_semi")
 
     # --------------------------------------------------------------- sentences
     @cached_property

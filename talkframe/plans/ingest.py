@@ -16,7 +16,7 @@ from talkframe.session import write_table
 from talkframe.sources import sheets as sheet_src
 from talkframe.sources.requests import latest_requests
 from talkframe.sources.tables import BUILD_REQUESTS, CORPUS_META, SPEAKER_SHEETS
-from talkframe.sources.transcripts import latest_versions
+from talkframe.sources.transcripts import latest_rows, with_xml
 from talkframe.sources.meta import meta_validation as _meta_validation
 
 
@@ -31,7 +31,7 @@ def latest_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     They are written as table ``current_transcripts``."""
     c = Collection.shared(spark, tables_dir)
-    latest = latest_versions(c.transcripts).select(
+    latest = with_xml(latest_rows(c.transcripts), c.transcripts).select(
         "folder", "file_name", "landed_at", "xml", F.col("versions").cast("long")
     )
     return write_table(latest, "current_transcripts")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -61,20 +62,42 @@ def new_run_id() -> str:
     return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
 
 
-def write_table(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as the current version of table ``name`` in the output folder; returns the written rows.
+def publish(spark: SparkSession, name: str, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill a new folder and make it the current version of ``name``; returns the folder.
 
-    Each version has its own folder and is recorded once it is complete, so readers never see a part."""
-    spark, run = df.sparkSession, new_run_id()
-    out = output_dir(spark)
-    df.write.parquet(f"{out}/tables/{name}/{run}")
+    A version is recorded once it is complete, so readers see all or none of it."""
+    run, out = new_run_id(), output_dir(spark)
+    path = f"{out}/tables/{name}/{run}"
+    write(path)
     version = spark.range(1, numPartitions=1).select(F.lit(run).alias("run"), F.current_timestamp().alias("written_at"))
     version.write.parquet(f"{out}/table_versions/{name}/{run}")
-    return spark.read.schema(df.schema).parquet(f"{out}/tables/{name}/{run}")
+    return path
 
 
-def current_table(spark: SparkSession, name: str) -> DataFrame:
-    """The last complete version of a table that :func:`write_table` wrote."""
+def current_version(spark: SparkSession, name: str) -> str:
+    """The folder of the last complete version of ``name``."""
     out = output_dir(spark)
     run = spark.read.parquet(f"{out}/table_versions/{name}/*").agg(F.max_by("run", "written_at")).first()[0]
-    return spark.read.parquet(f"{out}/tables/{name}/{run}")
+    return f"{out}/tables/{name}/{run}"
+
+
+def write_tables(tables: dict[str, DataFrame], name: str) -> dict[str, DataFrame]:
+    """Write some tables that belong together as the current version of ``name``; returns the written rows."""
+
+    def write(path: str) -> None:
+        for part, df in tables.items():
+            df.write.parquet(f"{path}/{part}")
+
+    spark = next(iter(tables.values())).sparkSession
+    path = publish(spark, name, write)
+    return {part: spark.read.schema(df.schema).parquet(f"{path}/{part}") for part, df in tables.items()}
+
+
+def write_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as the current version of table ``name`` in the output folder; returns the written rows."""
+    return write_tables({"rows": df}, name)["rows"]
+
+
+def current_table(spark: SparkSession, name: str, part: str = "rows") -> DataFrame:
+    """The last complete version of a table that :func:`write_table` wrote, or of one of those written together."""
+    return spark.read.parquet(f"{current_version(spark, name)}/{part}")

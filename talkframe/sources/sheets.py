@@ -32,6 +32,20 @@ RAW_COLUMNS = [
     "mother_tongue_of_parents",
     "notes",
 ]
+# The same columns as the header of a clean sheet names them.
+CLEAN_COLUMNS = [
+    "person_id",
+    "Gender",
+    "Age",
+    "Place of birth",
+    "Residence",
+    "Living in Bern since",
+    "Nationality",
+    "Education",
+    "Origin of parents",
+    "Mother tongue of parents",
+    "notes",
+]
 RAW_PREAMBLE = 4
 PERSON_ID = "person_id"
 

@@ -108,29 +108,36 @@ def parse_document(xml: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([_parse_document(x) for x in xml], columns=_PARSED_FIELDS)
 
 
-def latest_versions(transcripts: DataFrame) -> DataFrame:
-    """Current version of every delivered file, with its number of versions.
+def delivered_rows(transcripts: DataFrame) -> DataFrame:
+    """(folder, file_name, landed_at, file, row): every delivery and where its row is stored, without its XML."""
+    place = F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
+    return transcripts.select("folder", "file_name", "landed_at", *place)
 
-    Rows equal in (folder, file_name, landed_at) are copies, so the greatest
-    (landed_at, xml) pair is the latest version; partial aggregation keeps at
-    most one candidate per file and map task before the shuffle."""
-    return (
-        transcripts.groupBy("folder", "file_name")
-        .agg(
-            F.max(F.struct("landed_at", "xml")).alias("_latest"),
-            F.count_distinct("landed_at").alias("versions"),
-        )
-        .select("folder", "file_name", "_latest.landed_at", "_latest.xml", "versions")
+
+def latest_rows(transcripts: DataFrame) -> DataFrame:
+    """The stored row of every file's current version, with its number of versions.
+
+    Rows equal in (folder, file_name, landed_at) are copies; one of them is taken.  Partial aggregation
+    keeps at most one candidate per file and map task before the shuffle."""
+    latest = delivered_rows(transcripts).groupBy("folder", "file_name").agg(
+        F.max(F.struct("landed_at", "file", "row")).alias("_latest"),
+        F.count_distinct("landed_at").alias("versions"),
     )
+    return latest.select("folder", "file_name", "_latest.*", "versions")
 
 
-def current_files(transcripts: DataFrame) -> DataFrame:
-    """Current version of every file (without version counts)."""
-    return (
-        transcripts.groupBy("folder", "file_name")
-        .agg(F.max(F.struct("landed_at", "xml")).alias("_latest"))
-        .select("folder", "file_name", "_latest.landed_at", "_latest.xml")
+def with_xml(picked: DataFrame, transcripts: DataFrame) -> DataFrame:
+    """``picked`` deliveries (with file and row) and their XML.
+
+    The picked rows are the hashed side, so the documents are moved once and never sorted."""
+    stored = transcripts.select(
+        "xml", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
     )
+    return stored.join(picked.hint("shuffle_hash"), ["file", "row"]).select(*_without_place(picked), "xml")
+
+
+def _without_place(picked: DataFrame) -> list[str]:
+    return [c for c in picked.columns if c not in ("file", "row")]
 
 
 def is_transcript_name(file_name: Column) -> Column:
@@ -138,13 +145,9 @@ def is_transcript_name(file_name: Column) -> Column:
     return file_name.endswith(XML_SUFFIX)
 
 
-def current_transcripts(transcripts: DataFrame) -> DataFrame:
-    """Current '.xml' files with their recording name."""
-    return (
-        current_files(transcripts)
-        .where(is_transcript_name(F.col("file_name")))
-        .withColumn("recording", F.expr("substring(file_name, 1, length(file_name) - 4)"))
-    )
+def recording_name(file_name: Column) -> Column:
+    """A transcript's file name without its suffix."""
+    return F.substr(file_name, F.lit(1), F.length(file_name) - len(XML_SUFFIX))
 
 
 _TIME_VALUE = r"\A[+-]?[0-9]+\z"
@@ -169,12 +172,12 @@ def rejection_reason(parsed: Column) -> Column:
     )
 
 
-def parse_transcripts(current: DataFrame) -> DataFrame:
-    """Parse current transcripts and attach their validation result.
+def parse_transcripts(deliveries: DataFrame) -> DataFrame:
+    """Parse delivered transcripts and attach their validation result.
 
     Output: folder, file_name, recording, landed_at, doc (parsed structure),
     reason (null when valid), status."""
-    parsed = current.select(
+    parsed = deliveries.select(
         "folder", "file_name", "recording", "landed_at", parse_document("xml").alias("doc")
     )
     return parsed.withColumn("reason", rejection_reason(F.col("doc"))).withColumn(
