@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from talkframe.functions.text import is_blank
+from talkframe.operators.places import fetched, place
 
 ROOT_TAG = "ANNOTATION_DOCUMENT"
 XML_SUFFIX = ".xml"
@@ -110,8 +111,7 @@ def parse_document(xml: pd.Series) -> pd.DataFrame:
 
 def delivered_rows(transcripts: DataFrame) -> DataFrame:
     """(folder, file_name, landed_at, file, row): every delivery and where its row is stored, without its XML."""
-    place = F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
-    return transcripts.select("folder", "file_name", "landed_at", *place)
+    return transcripts.select("folder", "file_name", "landed_at", *place())
 
 
 def latest_rows(transcripts: DataFrame) -> DataFrame:
@@ -127,17 +127,8 @@ def latest_rows(transcripts: DataFrame) -> DataFrame:
 
 
 def with_xml(picked: DataFrame, transcripts: DataFrame) -> DataFrame:
-    """``picked`` deliveries (with file and row) and their XML.
-
-    The picked rows are the hashed side, so the documents are moved once and never sorted."""
-    stored = transcripts.select(
-        "xml", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
-    )
-    return stored.join(picked.hint("shuffle_hash"), ["file", "row"]).select(*_without_place(picked), "xml")
-
-
-def _without_place(picked: DataFrame) -> list[str]:
-    return [c for c in picked.columns if c not in ("file", "row")]
+    """``picked`` deliveries (with file and row) and their XML."""
+    return fetched(picked, transcripts, "xml")
 
 
 def is_transcript_name(file_name: Column) -> Column:

@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 from talkframe.operators.tokens import classify_tokens, clean_tokens
 from talkframe.operators.utterances import nonblank_utterances, tier_annotations
 from talkframe.sources.tables import SPEAKER_SHEETS, TRANSCRIPTS
-from talkframe.sources.transcripts import is_transcript_name, parse_transcripts
+from talkframe.sources.transcripts import is_transcript_name, parse_transcripts, recording_name
+from talkframe.streaming.keyed import KeyedTable
 from talkframe.streaming.log import latest_per_key, read_batches, run_available, stream_root, table_stream, write_batch
 
 TRANSCRIPT_KEY = ["folder", "file_name"]
@@ -34,39 +35,24 @@ def _start(stream: DataFrame, root: str, handler) -> None:
 
 
 # ------------------------------------------------------------- current files
-def _dedup_batch(batch: DataFrame, key: list[str], order: str) -> DataFrame:
-    return latest_per_key(batch, key, order)
-
-
-def ingest_transcripts(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
-    """Stream transcript deliveries into the current-versions table under ``root``."""
-    stream = table_stream(spark, tables_dir, TRANSCRIPTS).select("folder", "file_name", "landed_at", "xml")
-    schema = stream.schema
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(_dedup_batch(batch, TRANSCRIPT_KEY, "landed_at"), root, "versions", batch_id)
-
-    _start(stream, root, handle)
-    return latest_per_key(read_batches(spark, root, "versions", schema), TRANSCRIPT_KEY, "landed_at")
+def _kept_current(spark: SparkSession, tables_dir: str, table: str, job: str, key: list[str]) -> DataFrame:
+    """Upsert a landed table, as it streams in, into one with the latest row of each key."""
+    root = stream_root(spark, job, tables_dir)
+    stream = table_stream(spark, tables_dir, table)
+    current = KeyedTable(spark, f"{root}/current", stream.schema, key, "landed_at")
+    _start(stream, root, lambda batch, batch_id: current.upsert(batch))
+    return current.read()
 
 
 def transcript_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current version of every transcript file, kept up to date by a stream."""
-    root = stream_root(spark, "transcript_ingest", tables_dir)
-    return ingest_transcripts(spark, tables_dir, root).select("folder", "file_name", "landed_at", "xml")
+    latest = _kept_current(spark, tables_dir, TRANSCRIPTS, "current_transcripts", TRANSCRIPT_KEY)
+    return latest.select("folder", "file_name", "landed_at", "xml")
 
 
 def stream_sheet_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current speaker sheet of every folder, kept up to date by a stream."""
-    root = stream_root(spark, "sheet_ingest", tables_dir)
-    stream = table_stream(spark, tables_dir, SPEAKER_SHEETS).select("folder", "sheet_name", "landed_at", "csv")
-    schema = stream.schema
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(_dedup_batch(batch, ["folder"], "landed_at"), root, "sheets", batch_id)
-
-    _start(stream, root, handle)
-    latest = latest_per_key(read_batches(spark, root, "sheets", schema), ["folder"], "landed_at")
+    latest = _kept_current(spark, tables_dir, SPEAKER_SHEETS, "current_sheets", ["folder"])
     return latest.select("folder", "sheet_name", "landed_at", "csv")
 
 
@@ -87,7 +73,7 @@ def _parsed_deliveries(batch: DataFrame) -> DataFrame:
     d = (
         batch.where(is_transcript_name(F.col("file_name")))
         .dropDuplicates(DELIVERY_KEY)
-        .withColumn("recording", F.expr("substring(file_name, 1, length(file_name) - 4)"))
+        .withColumn("recording", recording_name(F.col("file_name")))
     )
     return parse_transcripts(d)
 
