@@ -1,20 +1,21 @@
 """Utterances to words: tokens, word forms, categories and frame spans.
 
-Tokenizing and cleaning run on the utterance's own row with higher-order array
-functions, so word positions come from array positions rather than a window.
-Word times need a running sum within the sentence, done by a window
-partitioned by the sentence key: it shuffles the words once and sorts them
-within partitions, and a long annotation costs a sort, never a quadratic scan.
+All of it runs on the utterance's own row with array functions: word positions are array positions, and
+word times come from running sums inside the array.  So words are neither shuffled nor sorted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talkframe.functions.text import category, clean_form, tokens
 
 SENTENCE_KEY = ["folder", "file_name", "recording", "tier_pos", "anno_pos"]
+BLOCK_BITS = 6
+BLOCK = 1 << BLOCK_BITS
 
 
 def tokenize(utterances: DataFrame) -> DataFrame:
@@ -54,31 +55,75 @@ def classify_tokens(words: DataFrame) -> DataFrame:
     return words.withColumn("category", category(F.col("token")))
 
 
-def word_spans(words: DataFrame) -> DataFrame:
-    """Frame span of every word, shared out from its sentence by form length.
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often the body or its loops use it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0).cast("long"), lambda total, v: total + v)
+
+
+def sums_before(values: Column) -> Column:
+    """For each number of an array, the sum of those before it.
+
+    Blocks are summed first, so each number adds up its own block only, also in very long arrays."""
+
+    def sums(v: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.shiftright(F.size(v), BLOCK_BITS))
+        blocks = F.transform(numbers, lambda k: _total(F.slice(v, k * BLOCK + 1, F.lit(BLOCK))))
+        heads = _bound(blocks, lambda b: F.transform(b, lambda _, k: _total(F.slice(b, F.lit(1), k))))
+
+        def before(i: Column, head: Column) -> Column:
+            block = F.shiftright(i, BLOCK_BITS)
+            return head[block] + _total(F.slice(v, block * BLOCK + 1, i % BLOCK))
+
+        return _bound(heads, lambda head: F.transform(v, lambda _, i: before(i, head)))
+
+    return _bound(values, sums)
+
+
+def word_spans(sentences: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per word with its frame span, shared out from its sentence by form length.
 
     For a sentence [a, b) whose forms have lengths n_0..n_k totalling N:
     d_i = rint((n_i / N) * (b - a)); c_i = a + d_0 + ... + d_(i-1);
     e_i = c_i + d_i except e_k = b; the word spans [min(c_i, e_i - 1), e_i).
-    Also adds char_len = length(form) + 1 and char_before, the characters of
-    the sentence's earlier words.  ``words`` carries its sentence's span as
-    sentence_start and sentence_end."""
-    w = words.withColumn("_a", F.col("sentence_start")).withColumn("_b", F.col("sentence_end"))
-    ordered = Window.partitionBy(*SENTENCE_KEY).orderBy("word_pos")
-    sentence = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    n = F.length("form")
-    w = w.withColumn("_n", n).withColumn("_total", F.sum(n).over(sentence)).withColumn(
-        "_last", F.max("word_pos").over(sentence)
-    )
-    duration = F.rint(
-        (F.col("_n").cast("double") / F.col("_total").cast("double")) * (F.col("_b") - F.col("_a")).cast("double")
-    ).cast("long")
-    w = w.withColumn("_d", duration).withColumn("char_len", (F.col("_n") + 1).cast("long"))
-    w = w.withColumn("_before", F.coalesce(F.sum("_d").over(earlier), F.lit(0))).withColumn(
-        "char_before", F.coalesce(F.sum("char_len").over(earlier), F.lit(0))
+    ``sentences`` has the array ``words`` and its span as local_start and local_end.  Also adds char_len =
+    length(form) + 1 and char_before, the characters of the sentence's earlier words."""
+    a, b = F.col("local_start"), F.col("local_end")
+    lengths = F.transform("words", lambda w: F.length(w["form"]).cast("long"))
+
+    def share(n: Column, total: Column) -> Column:
+        return F.rint((n.cast("double") / total.cast("double")) * (b - a).cast("double")).cast("long")
+
+    def timed(x: Column) -> Column:
+        def word(w: Column, i: Column) -> Column:
+            cursor = a + x["before"][i]
+            end = F.when(i == F.size(x["frames"]) - 1, b).otherwise(cursor + x["frames"][i])
+            return F.struct(
+                i.alias("word_pos"),
+                w["token_pos"].cast("int").alias("token_pos"),
+                w["token"].alias("token"),
+                w["form"].alias("form"),
+                F.least(cursor, end - 1).alias("local_start"),
+                end.alias("local_end"),
+                (x["lengths"][i] + 1).alias("char_len"),
+                (x["letters"][i] + i).alias("char_before"),
+            )
+
+        return F.transform("words", word)
+
+    shares = _bound(
+        lengths,
+        lambda n: _bound(
+            _total(n),
+            lambda total: _bound(
+                F.transform(n, lambda one: share(one, total)),
+                lambda d: F.struct(
+                    n.alias("lengths"), sums_before(n).alias("letters"), d.alias("frames"), sums_before(d).alias("before")
+                ),
+            ),
+        ),
     )
-    cursor = F.col("_a") + F.col("_before")
-    end = F.when(F.col("word_pos") == F.col("_last"), F.col("_b")).otherwise(cursor + F.col("_d"))
-    w = w.withColumn("local_end", end).withColumn("local_start", F.least(cursor, F.col("local_end") - 1))
-    return w.drop("_a", "_b", "_n", "_total", "_last", "_d", "_before")
+    return sentences.select(*SENTENCE_KEY, *carry, F.inline(_bound(shares, timed)))

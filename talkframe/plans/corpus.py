@@ -10,10 +10,9 @@ Data layout, and why it scales:
 
 * Current versions are chosen by an aggregate on (folder, file_name) that
   reads no XML; documents are fetched by file and row.  Parsing is narrow and the parsed table is checkpointed once.  Explodes and
-  per-row rules run on it without a shuffle; the per-file window over
-  sentences (character offsets) and the per-sentence window over words (word
-  spans) each shuffle once, and the resulting sentence and word layers are
-  checkpointed, so that shuffle is not repeated by later queries.
+  per-row rules run on it without a shuffle, word spans included; the per-file
+  window over sentences (character offsets) shuffles once.  The resulting
+  sentence and word layers are checkpointed for later queries.
 * Folder-wide running numbers (file positions for the file limit, recording
   ids, frame and character offsets) use :func:`running_totals`, a two-level
   prefix sum over range-partitioned blocks, so one huge folder is spread over
@@ -34,7 +33,7 @@ from pyspark.sql import functions as F
 from talkframe.functions.media import media_name, media_stem
 from talkframe.functions.speakers import speaker_id
 from talkframe.operators.prefix import dense_positions, running_totals
-from talkframe.operators.tokens import SENTENCE_KEY, classify_tokens, clean_tokens, word_arrays, word_spans
+from talkframe.operators.tokens import SENTENCE_KEY, classify_tokens, word_arrays, word_spans
 from talkframe.operators.utterances import (
     frame_spans,
     nonblank_utterances,
@@ -383,18 +382,12 @@ class Collection:
 
     @cached_property
     def words(self) -> DataFrame:
-        """The word layer: form, category, frames and characters of every word.
+        """The word layer: form, category, frames and characters of every word (materialised).
 
-        Materialised: the word spans need one shuffle of the words by
-        sentence, paid once for all queries that read the layer."""
-        src = self.local_sentences.withColumnRenamed("local_start", "sentence_start").withColumnRenamed(
-            "local_end", "sentence_end"
-        )
-        w = clean_tokens(src, carry=("speaker_id", "sentence_start", "sentence_end", "char_before"))
-        w = w.withColumnRenamed("char_before", "sentence_char_before")
-        w = word_spans(classify_tokens(w))
+        A sentence's place is joined before its words are unpacked, so words are never shuffled."""
         t = self.timeline.select(*FILE_KEY, "offset", "char_offset")
-        w = w.join(t, FILE_KEY)
+        s = self.local_sentences.withColumnRenamed("char_before", "sentence_char_before").join(t, FILE_KEY)
+        w = classify_tokens(word_spans(s, carry=("speaker_id", "offset", "char_offset", "sentence_char_before")))
         start = F.col("char_offset") + F.col("sentence_char_before") + F.col("char_before")
         return materialize(w.select(
             *SENTENCE_KEY,

@@ -124,22 +124,42 @@ def test_frames(spark):
     assert [(r.a, r.end) for r in rows] == [(a, b) for _, _, a, b in FRAME_CASES]
 
 
-def test_word_times(spark):
-    rows = []
-    for case, (lengths, (a, b), _) in enumerate(WORD_TIME_CASES):
-        for pos, n in enumerate(lengths):
-            rows.append(("f", "x.xml", "x", case, 0, pos, "w" * n, a, b))
-    schema = (
-        "folder string, file_name string, recording string, tier_pos int, anno_pos int, "
-        "word_pos int, form string, sentence_start long, sentence_end long"
-    )
-    out = word_spans(spark.createDataFrame(rows, schema)).collect()
+SENTENCE = (
+    "folder string, file_name string, recording string, tier_pos int, anno_pos int, local_start long, local_end long, "
+    "words array<struct<token_pos:int,token:string,form:string>>"
+)
+
+
+def spans_of(spark, cases):
+    """[(start, end, characters before)] of each sentence's words, given (lengths, (start, end))."""
+    rows = [
+        ("f", "x.xml", "x", case, 0, a, b, [(pos, "w" * n, "w" * n) for pos, n in enumerate(lengths)])
+        for case, (lengths, (a, b)) in enumerate(cases)
+    ]
+    out = word_spans(spark.createDataFrame(rows, SENTENCE))
+    assert set(SENTENCE_KEY) <= set(out.columns)
     got = {}
-    for r in sorted(out, key=lambda r: (r.tier_pos, r.word_pos)):
-        got.setdefault(r.tier_pos, []).append((r.local_start, r.local_end))
+    for r in sorted(out.collect(), key=lambda r: (r.tier_pos, r.word_pos)):
+        got.setdefault(r.tier_pos, []).append((r.local_start, r.local_end, r.char_before))
+    return got
+
+
+def test_word_times(spark):
+    got = spans_of(spark, [(lengths, span) for lengths, span, _ in WORD_TIME_CASES])
     for case, (_, _, expected) in enumerate(WORD_TIME_CASES):
-        assert got[case] == expected, case
-    assert set(SENTENCE_KEY) <= set(word_spans(spark.createDataFrame(rows, schema)).columns)
+        assert [(a, b) for a, b, _ in got.get(case, [])] == expected, case
+
+
+@pytest.mark.parametrize("n", [1, 63, 64, 65, 128, 10_000])
+def test_word_times_of_long_sentences(spark, n):
+    lengths, (a, b) = [k * 7 % 11 + 1 for k in range(n)], (100, 100 + 3 * n)
+    expected, cursor, chars = [], a, 0
+    for k, length in enumerate(lengths):
+        frames = round(length / sum(lengths) * (b - a))
+        end = b if k == n - 1 else cursor + frames
+        expected.append((min(cursor, end - 1), end, chars))
+        cursor, chars = cursor + frames, chars + length + 1
+    assert spans_of(spark, [(lengths, (a, b))]) == {0: expected}
 
 
 def test_pause_seconds(spark):
