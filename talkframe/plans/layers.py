@@ -174,16 +174,13 @@ def orphan_audio(spark: SparkSession, tables_dir: str) -> DataFrame:
 def audio_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per folder, recordings with mp3, wav, both or no audio and the bytes present."""
     c = Collection.shared(spark, tables_dir)
-    recs = c.media_names.select("folder", "recording", "stem")
-    audio = c.audio_files.select("folder", "file_name", "length")
-    mp3 = audio.select("folder", F.col("file_name").alias("mp3_name"), F.col("length").alias("mp3_len"))
-    wav = audio.select("folder", F.col("file_name").alias("wav_name"), F.col("length").alias("wav_len"))
-    r = recs.withColumn("mp3_name", F.concat("stem", F.lit("_A.mp3"))).withColumn(
-        "wav_name", F.concat("stem", F.lit("_A.wav"))
-    )
-    r = r.join(mp3, ["folder", "mp3_name"], "left").join(wav, ["folder", "wav_name"], "left")
-    has_mp3 = F.col("mp3_len").isNotNull()
-    has_wav = F.col("wav_len").isNotNull()
+    named = c.audio_files.groupBy("folder", "file_name").agg(F.sum("length").alias("bytes"))
+    kinds = {kind: F.concat("stem", F.lit(f"_A.{kind}")).alias("file_name") for kind in ("mp3", "wav")}
+    r = c.media_names.select("folder", "recording", "stem")
+    for kind, name in kinds.items():
+        present = c.media_names.select("folder", "stem", name).distinct().join(named, ["folder", "file_name"])
+        r = r.join(present.select("folder", "stem", F.lit(True).alias(kind)), ["folder", "stem"], "left")
+    has_mp3, has_wav = F.col("mp3").isNotNull(), F.col("wav").isNotNull()
     per_folder = r.groupBy("folder").agg(
         F.count("*").alias("n_recordings"),
         F.count_if(has_mp3).alias("with_mp3"),
@@ -191,13 +188,8 @@ def audio_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(has_mp3 & has_wav).alias("with_both"),
         F.count_if(~has_mp3 & ~has_wav).alias("with_none"),
     )
-    matched = (
-        r.where(has_mp3).select("folder", F.col("mp3_name").alias("f"), F.col("mp3_len").alias("len"))
-        .unionByName(r.where(has_wav).select("folder", F.col("wav_name").alias("f"), F.col("wav_len").alias("len")))
-        .distinct()
-        .groupBy("folder")
-        .agg(F.sum("len").alias("bytes"))
-    )
+    wanted = c.media_names.select("folder", F.explode(F.array(*kinds.values())).alias("file_name")).distinct()
+    matched = named.join(wanted, ["folder", "file_name"]).groupBy("folder").agg(F.sum("bytes").alias("bytes"))
     return per_folder.join(matched, "folder", "left").select(
         "folder",
         "n_recordings",

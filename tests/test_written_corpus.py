@@ -89,7 +89,7 @@ def test_written_files(spark, collection):
     assert {k: next(csv.reader([v]))[1] for k, v in lines.items()} == speakers
 
     (copy,) = spark.read.parquet(f"{out}/runs/r1/media_copies").collect()
-    assert tuple(copy) == ("007", media, True)
+    assert (copy.folder, copy.media, copy.outcome, copy.bytes) == ("007", media, "copied", len(media))
     with open(f"{out}/runs/r1/media/007/{media}", "rb") as fh:
         assert fh.read() == media.encode()
 
@@ -125,6 +125,18 @@ def test_context_and_neighbours(spark, collection):
     assert {(p.first, p.second, p.n) for p in pairs} == {("one", "two", 1), ("two", "two", 1)}
 
 
+def test_audio_of_one_name_counts_once(spark, collection, tmp_path):
+    # Made-up listing: two files of one name in different places.
+    for name in ("transcripts", "build_requests"):
+        spark.read.parquet(f"{collection}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    rows = [(f"/{k}/007_1_A.mp3", "007", "007_1_A.mp3", 5, DAY) for k in range(2)]
+    files = spark.createDataFrame(rows, "path string, folder string, file_name string, length long, modified_at timestamp")
+    files.write.parquet(f"{tmp_path}/audio_files.parquet")
+    found = {r.folder: tuple(r)[1:] for r in layers.audio_coverage(spark, str(tmp_path)).collect()}
+    assert found["007"] == (1, 1, 0, 0, 0, 10)
+    assert found["healthy"] == (1, 0, 0, 0, 1, 0)
+
+
 def test_quarantine(spark, collection):
     for query, table, reason in (
         (ingest.validate_transcripts, "quarantined_transcripts", "malformed"),
