@@ -241,11 +241,12 @@ def deduplicated(documents: DataFrame) -> DataFrame:
     repeated = materialize(
         found.where("kept and n_shingles > 0").groupBy("doc_id").count().where("count > 1").select("doc_id").dropna()
     )
-    kept = documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    columns = [F.col("`" + c.replace("`", "``") + "`") for c in documents.columns]
+    kept = documents.join(dropped, "doc_id", "left_anti").select(columns)
     if repeated.isEmpty():
         return kept
     once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once)
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(columns)
 
 
 def grouped_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -238,3 +238,11 @@ def test_long_words_built_alike_are_different(spark):
     rows = [(1, first), (2, second), (3, f" {first.upper()}\n")]
     found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.component_id for r in found} == {1: 1, 2: 2, 3: 1}
+
+
+def test_deduplication_keeps_columns_with_odd_names(spark):
+    rows = [("x", 1, "one two three"), ("y", 2, "one two three"), ("z", 3, "other"), ("z", 3, "other")]
+    documents = spark.createDataFrame(rows, ["meta.url", "doc_id", "text"]).withColumn("a`b", F.lit(1))
+    found = near_duplicates.deduplicated(documents)
+    assert found.columns == documents.columns
+    assert sorted(map(tuple, found.collect())) == [("x", 1, "one two three", 1), ("z", 3, "other", 1)]
