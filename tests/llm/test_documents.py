@@ -138,6 +138,38 @@ def test_near_duplicates_of_an_empty_table(documents):
     assert near_duplicates.near_duplicates(documents.limit(0)).count() == 0
 
 
+def passages_of(documents, benchmark):
+    """(text, item_id, first_word, n_words, n_equal) of each passage found."""
+    keys = documents.select("text", decontamination.text_key(F.col("text")).alias("text_key")).distinct()
+    found = decontamination.passages(documents, benchmark).join(keys, "text_key")
+    return sorted(tuple(r) for r in found.select("text", "item_id", "first_word", "n_words", "n_equal").collect())
+
+
+def passages_by_comparing(texts, items):
+    """The same from every window of every text and every item."""
+    out, items = set(), [(k, x.lower().split()) for k, x in items if x and x.split()]
+    for text in {x for x in texts if x}:
+        found, runs = text.lower().split(), {}
+        for at in range(len(found)):
+            best = []
+            for k, item in items:
+                width = min(13, len(item))
+                if at + width <= len(found):
+                    for start in range(len(item) - width + 1):
+                        equal = sum(map(str.__eq__, found[at : at + width], item[start : start + width]))
+                        if equal >= 0.75 * width:
+                            best.append((-equal, k, width))
+            if best:
+                equal, k, width = min(best)
+                own = runs.setdefault(k, [])
+                if own and at <= own[-1][1]:
+                    own[-1] = (own[-1][0], max(own[-1][1], at + width), max(own[-1][2], -equal))
+                else:
+                    own.append((at, at + width, -equal))
+        out |= {(text, k, a, b - a, n) for k, own in runs.items() for a, b, n in own}
+    return sorted(out)
+
+
 def test_benchmark_passages(spark):
     pick = random.Random(4)
     items = [(k, prose(pick, "en", 30)) for k in range(20)] + [(20, "six words are a short item"), (21, None), (22, "")]
@@ -156,35 +188,58 @@ def test_benchmark_passages(spark):
         (None, items[0][1]),
     ]
     documents = spark.createDataFrame(docs, "doc_id long, text string")
-    found = documents.select("doc_id", decontamination.overlaps(F.col("text"), benchmark).alias("found")).collect()
-    assert {r.doc_id: [x.item_id for x in r.found] for r in found} == {
-        0: [], 1: [2], 2: [3], 3: [20], 4: [], 5: [], None: [0],
-    }
-    assert {r.doc_id for r in decontamination.decontaminated(documents, benchmark).collect()} == {0, 4, 5}
-
-
-@pytest.mark.parametrize(("item_words", "shared"), [*((n, n) for n in range(1, 14)), (40, 13)])
-def test_benchmark_passages_with_words_replaced_anywhere(item_words, shared):
-    item = np.arange(1, item_words + 1, dtype=np.uint64)
-    index = decontamination.Index([7], [item])
-    first = (item_words - shared) // 2
-    patterns = [p for n in range(min(5, shared + 1)) for p in itertools.combinations(range(shared), n)]
-    texts = []
-    for replaced in patterns:
-        text = np.arange(1000, 1020 + shared, dtype=np.uint64)
-        text[10 : 10 + shared] = item[first : first + shared]
-        text[[10 + k for k in replaced]] = 999
-        texts.append(text)
-    found = [bool(x) for x in index.overlaps(texts)]
-    assert found == [shared - len(p) >= 0.75 * shared for p in patterns]
+    ids = {text: doc_id for doc_id, text in docs}
+    assert sorted((ids[t] or -1, k) for t, k, *_ in passages_of(documents, benchmark)) == [(-1, 0), (1, 2), (2, 3), (3, 20)]
+    clean = decontamination.decontaminated(documents.withColumn("text_key", F.lit("own")), benchmark)
+    assert clean.columns == ["doc_id", "text", "text_key"]
+    assert {r.doc_id for r in clean.collect()} == {0, 4, 5}
+
+
+def test_benchmark_passages_match_comparing_all_windows(spark):
+    pick = random.Random(9)
+    some = lambda n, of: " ".join(pick.choice(of) for _ in range(n))
+    items = [(k, some(pick.choice([1, 3, 5, 9, 11, 12, 13, 20, 40]), "abcdefgh"[: pick.randint(1, 8)])) for k in range(25)]
+    items += [(90, items[7][1]), (7, items[3][1]), (91, None), (92, " ")]
+    texts = [some(pick.randint(0, 60), "abcdefgh"[: pick.randint(1, 8)]) for _ in range(60)]
+    texts += [f"x y {items[k][1]} z {items[k + 1][1].upper()}" for k in range(20)] + [None, texts[0]]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    documents = spark.createDataFrame([(x,) for x in texts], "text string")
+    expected = passages_by_comparing(texts, items)
+    assert len(expected) > 50 and passages_of(documents, benchmark) == expected
+
+
+def test_benchmark_passages_with_words_replaced_anywhere(spark):
+    items, texts = [], {}
+    for item_words, shared in [*((n, n) for n in range(1, 14)), (40, 13)]:
+        item = [f"w{item_words}x{k}" for k in range(item_words)]
+        items.append((item_words, " ".join(item)))
+        first = (item_words - shared) // 2
+        for n in range(min(5, shared + 1)):
+            for replaced in itertools.combinations(range(shared), n):
+                part = ["other" if k in replaced else x for k, x in enumerate(item[first : first + shared])]
+                text = " ".join(["before"] * 10 + part + [f"after{item_words}"] * 10 + [str(replaced).translate({32: 95, 44: 95})])
+                texts[text] = shared - n >= 0.75 * shared
+    documents = spark.createDataFrame([(x,) for x in texts], "text string")
+    found = {text for text, *_ in passages_of(documents, spark.createDataFrame(items, "item_id long, text string"))}
+    assert found == {text for text, expected in texts.items() if expected}
+
+
+def test_benchmark_passages_in_long_repeated_texts(spark):
+    benchmark = spark.createDataFrame([(1, "no " * 1000), (2, "yes no " * 50)], "item_id long, text string")
+    texts = ["no " * 100_000, "no " * 13 + "so " * 200 + "no " * 13, "no " * 9 + "so " * 9]
+    found = passages_of(spark.createDataFrame([(x,) for x in texts], "text string"), benchmark)
+    # A window at the edge may hold up to three other words.
+    assert [(t[:60] == texts[0][:60] and len(t) > 9999, *r) for t, *r in found] == [
+        (True, 1, 0, 100_000, 13), (False, 1, 0, 16, 13), (False, 1, 210, 16, 13),
+    ]
 
 
 def test_short_answers_drop_no_documents(spark):
     benchmark = spark.createDataFrame([(1, "yes"), (2, "the red house"), (3, "which river runs through it")], "item_id long, text string")
     texts = ["Yes, it is the red house.", "Say which river runs through it now.", "Which river runs past it?"]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = documents.select("doc_id", decontamination.overlaps(F.col("text"), benchmark).alias("found")).collect()
-    assert {r.doc_id: sorted(x.item_id for x in r.found) for r in found} == {0: [1, 2], 1: [3], 2: [3]}
+    found = [(texts.index(text), item) for text, item, *_ in passages_of(documents, benchmark)]
+    assert sorted(found) == [(0, 1), (0, 2), (1, 3), (2, 3)]
     assert {r.doc_id for r in decontamination.decontaminated(documents, benchmark).collect()} == {0, 2}
 
 
