@@ -54,6 +54,7 @@ from talkframe.sources.tables import (
     read_table,
 )
 from talkframe.sources.transcripts import (
+    delivered_rows,
     is_transcript_name,
     latest_rows,
     parse_transcripts,
@@ -126,6 +127,11 @@ class Collection:
     def transcripts(self) -> DataFrame:
         return self.table(TRANSCRIPTS)
 
+    @cached_property
+    def deliveries(self) -> DataFrame:
+        """The transcript rows that count, without their XML."""
+        return delivered_rows(self.transcripts)
+
     @cached_property
     def requests(self) -> DataFrame:
         """The request each folder's next build applies."""
@@ -140,7 +146,7 @@ class Collection:
     def transcript_names(self) -> DataFrame:
         """Current '.xml' file names per folder, read without the XML column."""
         names = (
-            self.transcripts.select("folder", "file_name")
+            self.deliveries.select("folder", "file_name")
             .where(is_transcript_name(F.col("file_name")))
             .distinct()
         )
@@ -176,7 +182,7 @@ class Collection:
     @cached_property
     def current_rows(self) -> DataFrame:
         """Where the current version of every '.xml' file is stored (materialised, without XML)."""
-        latest = latest_rows(self.transcripts).where(is_transcript_name(F.col("file_name"))).drop("versions")
+        latest = latest_rows(self.deliveries).where(is_transcript_name(F.col("file_name"))).drop("versions")
         return materialize(latest.withColumn("recording", recording_name(F.col("file_name"))))
 
     def _parsed(self, kept: str) -> DataFrame:
@@ -310,18 +316,7 @@ class Collection:
 
         Materialised: the timeline, the sentence layer and the word layer all
         start from it."""
-        spans = frame_spans(resolve_times(nonblank_utterances(tier_annotations(self.scoped_parsed))))
-        s = word_arrays(spans)
-        s = s.withColumn("n_words", F.size("words").cast("long")).withColumn(
-            "char_len",
-            F.aggregate("words", F.lit(0).cast("long"), lambda acc, w: acc + F.length(w["form"]) + 1),
-        )
-        earlier = (
-            Window.partitionBy(*FILE_KEY)
-            .orderBy("tier_pos", "anno_pos")
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        return materialize(s.withColumn("char_before", F.coalesce(F.sum("char_len").over(earlier), F.lit(0))))
+        return materialize(recording_sentences(self.scoped_parsed))
 
     @cached_property
     def timeline(self) -> DataFrame:
@@ -357,51 +352,14 @@ class Collection:
     @cached_property
     def sentences(self) -> DataFrame:
         """The sentence layer with shared-timeline frames and character ranges."""
-        t = self.timeline.select(*FILE_KEY, "offset", "char_offset")
-        s = self.local_sentences.join(t, FILE_KEY)
-        start = F.col("char_offset") + F.col("char_before")
-        return s.select(
-            "folder",
-            "file_name",
-            "recording",
-            "tier_pos",
-            "anno_pos",
-            "tier_id",
-            "speaker_id",
-            F.col("text").alias("original"),
-            "start_ms",
-            "end_ms",
-            "local_start",
-            "local_end",
-            (F.col("local_start") + F.col("offset")).alias("frame_start"),
-            (F.col("local_end") + F.col("offset")).alias("frame_end"),
-            "n_words",
-            start.alias("char_start"),
-            (start + F.col("char_len")).alias("char_end"),
-        )
+        return placed_sentences(self.local_sentences, self.timeline)
 
     @cached_property
     def words(self) -> DataFrame:
         """The word layer: form, category, frames and characters of every word (materialised).
 
         A sentence's place is joined before its words are unpacked, so words are never shuffled."""
-        t = self.timeline.select(*FILE_KEY, "offset", "char_offset")
-        s = self.local_sentences.withColumnRenamed("char_before", "sentence_char_before").join(t, FILE_KEY)
-        w = classify_tokens(word_spans(s, carry=("speaker_id", "offset", "char_offset", "sentence_char_before")))
-        start = F.col("char_offset") + F.col("sentence_char_before") + F.col("char_before")
-        return materialize(w.select(
-            *SENTENCE_KEY,
-            "word_pos",
-            "token_pos",
-            "token",
-            "form",
-            "category",
-            "speaker_id",
-            (F.col("local_start") + F.col("offset")).alias("frame_start"),
-            (F.col("local_end") + F.col("offset")).alias("frame_end"),
-            start.alias("char_start"),
-            (start + F.col("char_len")).alias("char_end"),
-        ))
+        return materialize(placed_words(self.local_sentences, self.timeline))
 
     @cached_property
     def recordings(self) -> DataFrame:
@@ -537,3 +495,67 @@ def recording_table(timeline: DataFrame, sentences: DataFrame, built_folders: Da
         "local_end",
         "offset",
     )
+
+
+def recording_sentences(parsed: DataFrame) -> DataFrame:
+    """The sentences of parsed transcripts, placed relative to their recording: frames, word arrays,
+    characters and characters of earlier sentences."""
+    spans = frame_spans(resolve_times(nonblank_utterances(tier_annotations(parsed))))
+    s = word_arrays(spans)
+    s = s.withColumn("n_words", F.size("words").cast("long")).withColumn(
+        "char_len",
+        F.aggregate("words", F.lit(0).cast("long"), lambda acc, w: acc + F.length(w["form"]) + 1),
+    )
+    earlier = (
+        Window.partitionBy(*FILE_KEY)
+        .orderBy("tier_pos", "anno_pos")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return s.withColumn("char_before", F.coalesce(F.sum("char_len").over(earlier), F.lit(0)))
+
+
+def placed_sentences(sentences: DataFrame, timeline: DataFrame) -> DataFrame:
+    """:func:`recording_sentences` on the shared timeline and character axis."""
+    t = timeline.select(*FILE_KEY, "offset", "char_offset")
+    s = sentences.join(t, FILE_KEY)
+    start = F.col("char_offset") + F.col("char_before")
+    return s.select(
+        "folder",
+        "file_name",
+        "recording",
+        "tier_pos",
+        "anno_pos",
+        "tier_id",
+        "speaker_id",
+        F.col("text").alias("original"),
+        "start_ms",
+        "end_ms",
+        "local_start",
+        "local_end",
+        (F.col("local_start") + F.col("offset")).alias("frame_start"),
+        (F.col("local_end") + F.col("offset")).alias("frame_end"),
+        "n_words",
+        start.alias("char_start"),
+        (start + F.col("char_len")).alias("char_end"),
+    )
+
+
+def placed_words(sentences: DataFrame, timeline: DataFrame) -> DataFrame:
+    """The words of :func:`recording_sentences` on the shared timeline and character axis."""
+    t = timeline.select(*FILE_KEY, "offset", "char_offset")
+    s = sentences.withColumnRenamed("char_before", "sentence_char_before").join(t, FILE_KEY)
+    w = classify_tokens(word_spans(s, carry=("speaker_id", "offset", "char_offset", "sentence_char_before")))
+    start = F.col("char_offset") + F.col("sentence_char_before") + F.col("char_before")
+    return w.select(
+        *SENTENCE_KEY,
+        "word_pos",
+        "token_pos",
+        "token",
+        "form",
+        "category",
+        "speaker_id",
+        (F.col("local_start") + F.col("offset")).alias("frame_start"),
+        (F.col("local_end") + F.col("offset")).alias("frame_end"),
+        start.alias("char_start"),
+        (start + F.col("char_len")).alias("char_end"),
+    )

@@ -31,7 +31,7 @@ def latest_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     They are written as table ``current_transcripts``."""
     c = Collection.shared(spark, tables_dir)
-    latest = with_xml(latest_rows(c.transcripts), c.transcripts).select(
+    latest = with_xml(latest_rows(c.deliveries), c.transcripts).select(
         "folder", "file_name", "landed_at", "xml", F.col("versions").cast("long")
     )
     return write_table(latest, "current_transcripts")

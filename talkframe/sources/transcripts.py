@@ -114,12 +114,12 @@ def delivered_rows(transcripts: DataFrame) -> DataFrame:
     return transcripts.select("folder", "file_name", "landed_at", *place())
 
 
-def latest_rows(transcripts: DataFrame) -> DataFrame:
-    """The stored row of every file's current version, with its number of versions.
+def latest_rows(deliveries: DataFrame) -> DataFrame:
+    """The stored row of every file's current version among :func:`delivered_rows`, with its number of versions.
 
     Rows equal in (folder, file_name, landed_at) are copies; one of them is taken.  Partial aggregation
     keeps at most one candidate per file and map task before the shuffle."""
-    latest = delivered_rows(transcripts).groupBy("folder", "file_name").agg(
+    latest = deliveries.groupBy("folder", "file_name").agg(
         F.max(F.struct("landed_at", "file", "row")).alias("_latest"),
         F.count_distinct("landed_at").alias("versions"),
     )
