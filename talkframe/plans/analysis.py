@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from talkframe.functions.text import pause_seconds
 from talkframe.functions.timing import FRAMES_PER_HOUR, FRAMES_PER_MINUTE
 from talkframe.operators.graph import member_components
+from talkframe.operators.tokens import SENTENCE_KEY
 from talkframe.plans.corpus import Collection
 
 FILE_KEY = ["folder", "file_name"]
@@ -144,6 +145,29 @@ def form_bigrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.groupBy("folder", "first", "second").agg(F.count("*").alias("n"))
 
 
+def word_collocations(words: DataFrame, reach: int = 5) -> DataFrame:
+    """How often two forms stand at most ``reach`` words apart in a sentence, and their Dice score.
+
+    Whichever is spoken first, the lesser form in code-point order comes first."""
+    w = words.where(F.col("category").isin(PLAIN_CATEGORIES)).select(*SENTENCE_KEY, "word_pos", "form")
+    following = Window.partitionBy(*SENTENCE_KEY).orderBy("word_pos").rangeBetween(1, reach)
+    near = w.withColumn("others", F.collect_list("form").over(following)).select("form", F.explode("others").alias("other"))
+    pairs = near.groupBy(F.least("form", "other").alias("first"), F.greatest("form", "other").alias("second"))
+    n = w.groupBy("form").agg(F.count("*").alias("n"))
+    dice = 2 * F.col("n_pair") / (F.col("n_first") + F.col("n_second"))
+    return (
+        pairs.agg(F.count("*").alias("n_pair"))
+        .join(n.select(F.col("form").alias("first"), F.col("n").alias("n_first")), "first")
+        .join(n.select(F.col("form").alias("second"), F.col("n").alias("n_second")), "second")
+        .select("first", "second", "n_pair", "n_first", "n_second", dice.alias("dice"))
+    )
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word forms that keep company within five words, over all built folders."""
+    return word_collocations(Collection.shared(spark, tables_dir).words)
+
+
 def keyword_in_context_of(c: Collection, q: str) -> DataFrame:
     """Concordance of the word ``q`` (case-insensitive) with five words of
     context on each side, never crossing sentences."""
