@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from talkframe.operators.places import fetched, place
-from talkframe.session import materialize, new_run_id
+from talkframe.session import SMALL_ROW_GROUPS, materialize, new_run_id
 
 STATE = "number long, buckets int, folders map<int,string>"
 
@@ -70,7 +70,7 @@ class KeyedTable:
         new = fetched(changed, given, *wide)
         run = new_run_id()
         both = kept.unionByName(new).hint("rebalance", "bucket")
-        both.write.partitionBy("bucket").parquet(f"{self.path}/rows/{run}")
+        both.write.options(**SMALL_ROW_GROUPS).partitionBy("bucket").parquet(f"{self.path}/rows/{run}")
         now = (number + 1, n_buckets, folders | dict.fromkeys(touched, run))
         self.spark.createDataFrame([now], STATE).coalesce(1).write.parquet(f"{self.path}/states/{run}")
         return touched
