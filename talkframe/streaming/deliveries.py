@@ -15,8 +15,9 @@ from pyspark.sql import types as T
 
 from talkframe.operators.tokens import classify_tokens, clean_tokens
 from talkframe.operators.utterances import nonblank_utterances, tier_annotations
+from talkframe.session import materialize
 from talkframe.sources.tables import SPEAKER_SHEETS, TRANSCRIPTS
-from talkframe.sources.transcripts import is_transcript_name, parse_transcripts, recording_name
+from talkframe.sources.transcripts import delivered_rows, is_transcript_name, parse_transcripts, recording_name, with_xml
 from talkframe.streaming.keyed import KeyedTable
 from talkframe.streaming.log import latest_per_key, read_batches, run_available, stream_root, table_stream, write_batch
 
@@ -69,13 +70,13 @@ _VALIDATION = T.StructType(
 
 
 def _parsed_deliveries(batch: DataFrame) -> DataFrame:
-    """Distinct '.xml' deliveries of a micro-batch, parsed and validated."""
-    d = (
-        batch.where(is_transcript_name(F.col("file_name")))
-        .dropDuplicates(DELIVERY_KEY)
-        .withColumn("recording", recording_name(F.col("file_name")))
-    )
-    return parse_transcripts(d)
+    """Distinct '.xml' deliveries of a micro-batch, parsed and validated.
+
+    Copies are told by their keys, so the XML is never sorted."""
+    given = materialize(batch.where(is_transcript_name(F.col("file_name"))).select(*DELIVERY_KEY, "xml"))
+    once = delivered_rows(given).groupBy(*DELIVERY_KEY).agg(F.min(F.struct("file", "row")).alias("_place"))
+    once = once.select(*DELIVERY_KEY, "_place.*").withColumn("recording", recording_name(F.col("file_name")))
+    return parse_transcripts(with_xml(once, given))
 
 
 def stream_validate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,7 +149,7 @@ def stream_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = table_stream(spark, tables_dir, TRANSCRIPTS).select("folder", "file_name", "landed_at", "xml")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = _parsed_deliveries(batch)
+        parsed = materialize(_parsed_deliveries(batch))
         deliveries = parsed.select(*DELIVERY_KEY, (F.col("status") == "valid").alias("valid"))
         valid = parsed.where(F.col("status") == "valid")
         utterances = nonblank_utterances(tier_annotations(valid, carry=("landed_at",)))
