@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from talkframe.plans import export
-from talkframe.plans.corpus import Collection
+from talkframe.plans.corpus import Collection, recording_sentences
 from tests.conftest import data_dir
 
 
@@ -14,3 +14,10 @@ def plan(df) -> str:
 def test_words_are_numbered_without_moving_them(spark):
     words = export.numbered_layers(Collection.shared(spark, data_dir("sf0.001")))["word"]
     assert "Exchange" not in plan(words) and "Join" not in plan(words)
+
+
+def test_recordings_are_dealt_out_before_their_sentences_are_unpacked(spark):
+    c = Collection.shared(spark, data_dir("sf0.001"))
+    steps = plan(recording_sentences(c.scoped_parsed))
+    # A plan lists its last step first.
+    assert steps.index("Window") < steps.index("Generate") < steps.index("Exchange")
