@@ -163,6 +163,12 @@ def test_reviews(spark, collection):
     assert tuple(problem) == ("healthy", "missing_audio", '{"recording":"healthy_1"}')
 
 
+def test_words_are_checked_without_joining_their_sentences(spark, collection):
+    outside = review.import_problems(review.Collection.shared(spark, collection))["word_outside"]
+    steps = outside._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in steps and "Join" not in steps
+
+
 def test_keyness_of_uneven_folders(spark, collection, monkeypatch):
     counts = {("a", "x"): 10, ("a", "other"): 90, ("b", "x"): 5, ("b", "rest"): 195}
     rows = [(folder, form, "-") for (folder, form), n in counts.items() for _ in range(n)]
