@@ -1,8 +1,8 @@
 """All built folders as one corpus, so that they can be imported and searched together.
 
 Positions have two levels.  A recording's place within its folder is known from the folder's own corpus;
-here every folder is placed after the ones before it.  Sentences and words shift with their folder, so
-they are neither sorted nor grouped again.
+here every folder is placed after the ones before it.  Sentences and words are put in their merged place
+at once, so they are neither sorted nor grouped, and the folders' own layers needn't be written first.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkframe.operators.prefix import running_totals
-from talkframe.plans.corpus import Collection
+from talkframe.plans.corpus import Collection, placed_sentences, placed_words
 from talkframe.session import materialize, write_tables
 from talkframe.sources.sheets import CLEAN_COLUMNS, RAW_COLUMNS
 
@@ -72,9 +72,14 @@ def merged_speakers(speakers: DataFrame, sheets: DataFrame) -> DataFrame:
 def merge(c: Collection) -> dict[str, DataFrame]:
     """The recordings, sentences, words and speakers of all built folders as one corpus."""
     offsets = folder_offsets(c.timeline)
-    layers = {"recordings": c.recordings, "sentences": c.sentences, "words": c.words}
-    merged = {name: shifted(layer, offsets) for name, layer in layers.items()}
-    return merged | {"speakers": merged_speakers(c.speaker_dimension, c.sheet_validation)}
+    starts = {"offset": F.col("offset") + F.col("frames"), "char_offset": F.col("char_offset") + F.col("chars")}
+    timeline = c.timeline.join(offsets, "folder").withColumns(starts)
+    return {
+        "recordings": shifted(c.recordings, offsets),
+        "sentences": placed_sentences(c.local_sentences, timeline),
+        "words": placed_words(c.local_sentences, timeline),
+        "speakers": merged_speakers(c.speaker_dimension, c.sheet_validation),
+    }
 
 
 def merged_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:

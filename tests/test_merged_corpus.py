@@ -8,6 +8,7 @@ import pytest
 
 from talkframe.functions.speakers import speaker_id
 from talkframe.plans import changes, layers, merge
+from talkframe.plans.corpus import Collection
 from talkframe.session import current_table
 from tests import brute
 from tests.conftest import data_dir
@@ -128,3 +129,9 @@ def made_up_deliveries(spark):
     rows += [rows[0], ("f", "once.xml", "2031-01-01 00:00:00", xml(ja)), ("f", "x.XML", "2031-01-01 00:00:00", xml(ja))]
     frame = spark.createDataFrame(rows, "folder string, file_name string, landed_at string, xml string")
     return frame.withColumn("landed_at", frame.landed_at.cast("timestamp_ntz"))
+
+
+def test_words_are_merged_without_writing_each_folders_own(spark):
+    c = Collection(spark, data_dir("sf0.001"))
+    merge.merge(c)
+    assert "numbered_words" not in c.__dict__
