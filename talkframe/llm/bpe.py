@@ -7,13 +7,14 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talkframe.llm import pieces, token_ids
+from talkframe.llm import pieces, token_ids, words
 from talkframe.llm.transducer import byte_symbols
 
 WORD_END = "</w>"
@@ -103,6 +104,17 @@ class WordEncoder(token_ids.Encoder):
         return " ".join(map(self.strings.__getitem__, ids.tolist()))
 
 
+def coded_texts(batches: Iterator[pa.Array], encoder: WordEncoder) -> Iterator[pa.Array]:
+    """Structs of each text's ids and what these decode to, for a few hundred texts at a time.
+
+    A worker keeps the room that they took, also for its later work."""
+    for texts in batches:
+        for at in range(0, len(texts), words.TEXTS):
+            found = encoder.encode(texts.slice(at, words.TEXTS).to_pylist())
+            decoded = pa.array(map(encoder.decode, found), pa.string())
+            yield pa.StructArray.from_arrays([words.array_of(found, "int32"), decoded], ["ids", "decoded"])
+
+
 _ENCODERS: dict[str, WordEncoder] = {}
 
 
@@ -113,14 +125,10 @@ def encoded_and_decoded(text: Column, tokenizer: str) -> Column:
     file that every executor can read."""
     runs = pieces.class_runs()
 
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         if tokenizer not in _ENCODERS:
             _ENCODERS[tokenizer] = WordEncoder(tokenizer, runs)
-        encoder = _ENCODERS[tokenizer]
-        found = encoder.encode(texts.to_pylist())
-        ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-        ids = pa.ListArray.from_arrays(ends, np.concatenate([*found, np.zeros(0, np.int32)]).astype(np.int32))
-        return pa.StructArray.from_arrays([ids, pa.array(map(encoder.decode, found), pa.string())], ["ids", "decoded"])
+        yield from coded_texts(batches, _ENCODERS[tokenizer])
 
     return F.arrow_udf(encode, "ids array<int>, decoded string")(text.cast("string"))
 

@@ -152,7 +152,7 @@ def _document_seeds(texts: DataFrame, table: np.ndarray, shapes: set[int]) -> Da
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = _letters(runs)
-        for batch in batches:
+        for batch in words.few(batches):
             first, keys = 0, batch.column("text_key")
             for group in words.word_hashes(batch.column("text").to_pylist(), *letters):
                 found = Words(group)

@@ -79,18 +79,11 @@ def sketches(sets: list[np.ndarray], places: int) -> np.ndarray:
     return least
 
 
-def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows in batches of a few hundred, so that few texts are unpacked at a time."""
-    for batch in batches:
-        for at in range(0, len(batch), 256):
-            yield batch.slice(at, 256)
-
-
 def sketch_documents(documents: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, set_hash, bands, marks) of every document; no bands without shingles."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _small(batches):
+        for batch in words.few(batches):
             keys, at = batch.column("doc_id"), 0
             for group in words.word_hashes(batch.column("text").to_pylist(), *word_letters()):
                 sets = [words.shingles(x, WIDTH) for x in group]
@@ -125,7 +118,7 @@ def full_sets(documents: DataFrame) -> DataFrame:
     """(doc_id, shingles): the distinct hashes of each text."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _small(batches):
+        for batch in words.few(batches):
             sets = [x.view(np.int64) for x in shingle_sets(batch.column("text").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), words.array_of(sets, "int64")], ["doc_id", "shingles"])
 

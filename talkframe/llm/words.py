@@ -10,6 +10,17 @@ import pyarrow as pa
 from talkframe.llm import pieces
 
 
+#: Texts that are unpacked at a time.
+TEXTS = 256
+
+
+def few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of a few hundred, so that few texts are unpacked at a time."""
+    for batch in batches:
+        for at in range(0, len(batch), TEXTS):
+            yield batch.slice(at, TEXTS)
+
+
 def mixed(x: np.ndarray, seed: int = 0) -> np.ndarray:
     """A well-spread 64-bit hash of 64-bit numbers."""
     x = x + np.uint64((seed * 0x9E3779B97F4A7C15 + 0x1B873593) & 0xFFFFFFFFFFFFFFFF)

@@ -6,10 +6,11 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from talkframe.llm import bpe, huffman, token_counts, token_files, token_ids
+from talkframe.llm import bpe, huffman, pieces, token_counts, token_files, token_ids, words
 from talkframe.session import scratch_path
 
 # Made-up texts: contractions, odd white space, scripts, marks, special strings and long runs.
@@ -84,3 +85,13 @@ def test_encoding_and_decoding(documents, texts):
     assert found == {
         k: (ids, library.decode(ids, skip_special_tokens=False)) for k, ids in enumerate(expected_ids(texts, name))
     }
+
+
+def test_few_texts_are_encoded_at_a_time(texts):
+    encoder = bpe.WordEncoder(token_ids.vocabulary_file("word_bpe_49k.json"), pieces.class_runs())
+    many = [texts[k % len(texts)] for k in range(3 * words.TEXTS + 1)]
+    found = list(bpe.coded_texts(iter([pa.array(many, pa.string()), pa.array([], pa.string())]), encoder))
+    assert max(map(len, found)) <= words.TEXTS
+    ids = [row["ids"] for part in found for row in part.to_pylist()]
+    expected = expected_ids(texts, "word_bpe_49k.json")
+    assert ids == [expected[k % len(texts)] for k in range(len(many))]
